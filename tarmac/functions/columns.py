@@ -37,9 +37,10 @@ def parse_delay(c: Column | str) -> Column:
 def hour_bucket(time_int: Column) -> Column:
     """Scheduled HHMM integer to its hour, ``HHMM div 100``; 2400 gives 24.
 
-    Integer division truncates toward zero, as SQL ``div`` does.
+    The cast truncates toward zero, as SQL ``div`` does; multiples of 100 are
+    exact in double arithmetic.
     """
-    return F.when(time_int >= 0, F.floor(time_int / 100)).otherwise(-F.floor(-time_int / 100)).cast("int")
+    return (time_int / F.lit(100)).cast("int")
 
 
 def is_header_line(origin: Column | str, dest: Column | str) -> Column:
