@@ -97,3 +97,12 @@ def read_ordered_codes_text(spark: SparkSession, path: str) -> DataFrame:
     kept = lines.select("line_no", strip_line_breaks("line").alias("medoid")).where(F.col("medoid") != "")
     w = Window.orderBy("line_no")
     return kept.select(F.row_number().over(w).cast("int").alias("pos"), "medoid")
+
+
+def read_cluster_lines_text(spark: SparkSession, path: str) -> DataFrame:
+    """Cluster member files, one comma-separated member list per line: ``(members)``.
+
+    The raw line, CR and LF removed, is the cluster's label; empty lines are dropped.
+    """
+    lines = spark.read.text(path).select(strip_line_breaks("value").alias("members"))
+    return lines.where(F.col("members") != "")

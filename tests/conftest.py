@@ -60,5 +60,10 @@ def flight_lines(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(full, FLIGHT_RECORDS_DDL)
 
 
+def _null_first(row: tuple) -> tuple:
+    return tuple((value is not None, value) for value in row)
+
+
 def rows_of(df: DataFrame, *cols: str) -> list[tuple]:
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    """The rows of ``df`` as sorted tuples of ``cols``; nulls sort first."""
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=_null_first)
