@@ -20,9 +20,9 @@ cluster.  Two rule sets exist:
     other code wins.  A medoid nobody joined disappears, and a code elected by
     two clusters is kept at the lower position.  These rules can cycle.
 
-Every round is a distributed query.  Assignment streams the matrix through a
-broadcast of the k medoids and aggregates per entity; costs stream the matrix
-through the candidate table and aggregate per candidate.  Only the k new
+Every round is a distributed query.  Assignment scans the matrix once, looks
+up the k medoids in a literal map and aggregates per entity; costs stream the
+matrix through the candidate table and aggregate per candidate.  Only the k new
 medoids return to the driver between rounds.  Costs are summed as integer
 micro-units so the election does not depend on summation order.
 """
@@ -37,8 +37,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 COST_SCALE = 1_000_000
 RULES = ("standard", "reference")
-# The medoid table is broadcast to every task; seed lists longer than this are refused.
-MAX_MEDOIDS = 100_000
+# The medoids travel inside every round's plan; seed lists longer than this are refused.
+MAX_MEDOIDS = 10_000
 
 MEDOID_SCHEMA = StructType([StructField("pos", IntegerType(), False), StructField("medoid", StringType(), False)])
 
@@ -67,51 +67,78 @@ def entity_frame(matrix: DataFrame, seeds: DataFrame | None = None) -> DataFrame
     return ends.distinct()
 
 
-def assign(entities: DataFrame, medoids: DataFrame, matrix: DataFrame, rules: str = "standard") -> DataFrame:
+def _medoid_list(medoids) -> list[tuple[int, str]]:
+    """The k medoids on the driver, as ``(pos, code)``; at most ``MAX_MEDOIDS``.
+
+    Accepts a medoid table with one row per seed or such a list already held.
+    """
+    if isinstance(medoids, list):
+        if len(medoids) > MAX_MEDOIDS:
+            raise ValueError(f"more than {MAX_MEDOIDS} medoids")
+        return sorted((int(p), str(m)) for p, m in medoids)
+    rows = medoids.select("pos", "medoid").limit(MAX_MEDOIDS + 1).collect()
+    if len(rows) > MAX_MEDOIDS:
+        raise ValueError(f"more than {MAX_MEDOIDS} medoids")
+    return sorted((int(r["pos"]), str(r["medoid"])) for r in rows)
+
+
+def _literal_map(pairs) -> F.Column:
+    flat = [F.lit(x) for kv in pairs for x in kv]
+    return F.create_map(*flat) if flat else F.create_map()
+
+
+def directed_edges(matrix: DataFrame) -> DataFrame:
+    """Every edge in both directions, ``(entity, other, distance)``, from one pass over the matrix."""
+    both = F.array(
+        F.struct(F.col("a").alias("entity"), F.col("b").alias("other"), F.col("distance")),
+        F.struct(F.col("b").alias("entity"), F.col("a").alias("other"), F.col("distance")),
+    )
+    return matrix.select(F.inline(both))
+
+
+def assign(entities: DataFrame, medoids, matrix: DataFrame, rules: str = "standard") -> DataFrame:
     """Nearest medoid of every entity: ``(airport, pos, medoid, distance)``.
 
     Distances to medoids come from the edges touching a medoid; a medoid with
     no edge to the entity is at distance 0.  Ties go to the highest position.
     Under ``standard`` a medoid is assigned to itself at distance 0; under
     ``reference`` an entity never picks itself.
+
+    The k medoids travel inside the plan as literal maps, so finding the
+    edges that touch a medoid is a map lookup in the scan of the matrix, and
+    the whole assignment is one aggregation per entity.
     """
     _check_rules(rules)
-    meds = F.broadcast(medoids.select("pos", "medoid"))
-    to_b = matrix.join(meds, F.col("a") == F.col("medoid")).select(
-        F.col("b").alias("airport"), "pos", "distance"
-    )
-    to_a = matrix.join(meds, F.col("b") == F.col("medoid")).select(
-        F.col("a").alias("airport"), "pos", "distance"
-    )
-    # Smallest distance first, then the highest position.
-    present = to_a.unionByName(to_b).groupBy("airport").agg(
-        F.min(F.struct(F.col("distance"), (-F.col("pos")).alias("neg_pos"))).alias("best"),
+    meds = _medoid_list(medoids)
+    pos_of = _literal_map((m, p) for p, m in meds)
+    code_of = _literal_map(meds)
+    all_pos = F.array(*[F.lit(p) for p, _ in meds]).cast("array<int>")
+
+    edge_rows = directed_edges(matrix).select(
+        F.col("entity").alias("airport"), pos_of[F.col("other")].alias("pos"), F.col("distance")
+    ).where(F.col("pos").isNotNull())
+    plain = entities.select("airport", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("double").alias("distance"))
+    per_entity = edge_rows.unionByName(plain).groupBy("airport").agg(
+        # smallest distance first, then the highest position
+        F.min(F.when(F.col("pos").isNotNull(), F.struct(F.col("distance"), (-F.col("pos")).alias("neg_pos")))).alias("best"),
         F.collect_set("pos").alias("linked"),
     )
-    # The k positions travel as a literal array, so an entity can tell which
-    # medoids it has no edge to (those sit at distance 0).
-    positions = sorted(int(r["pos"]) for r in medoids.select("pos").collect())
-    all_pos = F.array(*[F.lit(p) for p in positions]).cast("array<int>")
-    own = medoids.select(F.col("medoid").alias("airport"), F.col("pos").alias("own_pos"))
-
-    base = entities.select("airport").join(present, "airport", "left").join(F.broadcast(own), "airport", "left")
-    linked = F.coalesce(F.col("linked"), F.array().cast("array<int>"))
-    unlinked = F.array_except(all_pos, linked)
+    own_pos = pos_of[F.col("airport")]
+    unlinked = F.array_except(all_pos, F.col("linked"))
     if rules == "reference":
-        unlinked = F.array_except(unlinked, F.array(F.coalesce(F.col("own_pos"), F.lit(-1))))
+        unlinked = F.array_except(unlinked, F.array(F.coalesce(own_pos, F.lit(-1))))
     zero_pick = F.array_max(unlinked)
     zero_best = F.when(zero_pick.isNotNull(), F.struct(F.lit(0.0).alias("distance"), (-zero_pick).alias("neg_pos")))
     best = F.least(F.col("best"), zero_best)
     if rules == "standard":
-        best = F.when(
-            F.col("own_pos").isNotNull(), F.struct(F.lit(0.0).alias("distance"), (-F.col("own_pos")).alias("neg_pos"))
-        ).otherwise(best)
-    picked = base.select("airport", best.alias("pick")).where(F.col("pick").isNotNull())
-    picked = picked.select("airport", (-F.col("pick.neg_pos")).cast("int").alias("pos"), F.col("pick.distance").alias("distance"))
-    return picked.join(F.broadcast(medoids.select("pos", "medoid")), "pos").select("airport", "pos", "medoid", "distance")
+        own = F.struct(F.lit(0.0).alias("distance"), (-own_pos).alias("neg_pos"))
+        best = F.when(own_pos.isNotNull(), own).otherwise(best)
+    picked = per_entity.select("airport", best.alias("pick")).where(F.col("pick").isNotNull())
+    pos = (-F.col("pick.neg_pos")).cast("int")
+    return picked.select("airport", pos.alias("pos"), code_of[pos].alias("medoid"), F.col("pick.distance").alias("distance"))
 
 
-def candidates(assignment: DataFrame, medoids: DataFrame, rules: str = "standard") -> DataFrame:
+def candidates(assignment: DataFrame, medoids, rules: str = "standard") -> DataFrame:
     """Candidates of every cluster: its medoid plus the entities assigned to it, ``(pos, candidate)``.
 
     Under ``reference`` only clusters that received an entity have candidates.
@@ -120,8 +147,8 @@ def candidates(assignment: DataFrame, medoids: DataFrame, rules: str = "standard
     members = assignment.select("pos", F.col("airport").alias("candidate"))
     if rules == "standard":
         return members
-    alive = members.select("pos").distinct()
-    incumbents = medoids.join(alive, "pos", "left_semi").select("pos", F.col("medoid").alias("candidate"))
+    code_of = _literal_map(_medoid_list(medoids))
+    incumbents = members.select("pos").distinct().select("pos", code_of[F.col("pos")].alias("candidate"))
     return members.unionByName(incumbents).distinct()
 
 
@@ -131,20 +158,20 @@ def candidate_costs(cands: DataFrame, matrix: DataFrame) -> DataFrame:
     Columns: pos, candidate, cost_units (micro-units, exact), cost.  Edges
     inside a cluster are found by matching both endpoints of every matrix edge
     to the candidate table on the same position, so no member x member product
-    is formed; missing pairs add 0 and a lone candidate costs 0.
+    is formed.  The candidate table has one row per entity, so adaptive
+    execution broadcasts it and the matrix is streamed without a shuffle;
+    missing pairs add 0 and a lone candidate costs 0.
     """
     ca = cands.select(F.col("pos"), F.col("candidate").alias("a"))
     cb = cands.select(F.col("pos"), F.col("candidate").alias("b"))
     inner = matrix.join(ca, "a").join(cb, ["b", "pos"]).select("pos", "a", "b", _units(F.col("distance")).alias("u"))
     sides = inner.select("pos", F.explode(F.array("a", "b")).alias("candidate"), "u")
-    sums = sides.groupBy("pos", "candidate").agg(F.sum("u").alias("cost_units"))
-    costs = cands.join(sums, ["pos", "candidate"], "left").withColumn(
-        "cost_units", F.coalesce(F.col("cost_units"), F.lit(0).cast("long"))
-    )
-    return costs.withColumn("cost", F.col("cost_units") / F.lit(float(COST_SCALE)))
+    zero = cands.select("pos", "candidate", F.lit(0).cast("long").alias("u"))
+    sums = sides.unionByName(zero).groupBy("pos", "candidate").agg(F.sum("u").alias("cost_units"))
+    return sums.withColumn("cost", F.col("cost_units") / F.lit(float(COST_SCALE)))
 
 
-def elect(costs: DataFrame, medoids: DataFrame, rules: str = "standard") -> DataFrame:
+def elect(costs: DataFrame, medoids, rules: str = "standard") -> DataFrame:
     """New medoid of every cluster: ``(pos, old_medoid, medoid, cost, members, changed)``.
 
     Top-1 per cluster is a grouped min over a struct, which aggregates
@@ -152,8 +179,8 @@ def elect(costs: DataFrame, medoids: DataFrame, rules: str = "standard") -> Data
     single task.
     """
     _check_rules(rules)
-    old = medoids.select("pos", F.col("medoid").alias("old_medoid"))
-    scored = costs.join(F.broadcast(old), "pos")
+    old_of = _literal_map(_medoid_list(medoids))
+    scored = costs.withColumn("old_medoid", old_of[F.col("pos")])
     incumbent = (F.col("candidate") == F.col("old_medoid")).cast("int")
     if rules == "standard":
         # lowest cost, then the incumbent, then the smallest code
@@ -178,8 +205,12 @@ def elect(costs: DataFrame, medoids: DataFrame, rules: str = "standard") -> Data
     return out.select("pos", "old_medoid", "medoid", "cost", "members", "changed")
 
 
-def step(entities: DataFrame, medoids: DataFrame, matrix: DataFrame, rules: str = "standard") -> DataFrame:
-    """One k-medoids round: ``(pos, old_medoid, medoid, cost, members, changed)``."""
+def step(entities: DataFrame, medoids, matrix: DataFrame, rules: str = "standard") -> DataFrame:
+    """One k-medoids round: ``(pos, old_medoid, medoid, cost, members, changed)``.
+
+    ``medoids`` is a medoid table or a list of ``(pos, code)``.
+    """
+    medoids = _medoid_list(medoids)
     assignment = assign(entities, medoids, matrix, rules)
     costs = candidate_costs(candidates(assignment, medoids, rules), matrix)
     return elect(costs, medoids, rules)
@@ -218,7 +249,7 @@ def fit(
     history = [current]
     rounds, converged = start_round, False
     while rounds < max_iter and current:
-        result = step(entities, medoid_frame(spark, current), matrix, rules).select("pos", "medoid", "changed").collect()
+        result = step(entities, current, matrix, rules).select("pos", "medoid", "changed").collect()
         rounds += 1
         new = sorted((int(r["pos"]), str(r["medoid"])) for r in result)
         changed = any(bool(r["changed"]) for r in result)
