@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import is_header_line, parse_int_text
 from tarmac.operators import codes, flights, matrix
+from tarmac.operators.flights import LINE_KEY
 from tarmac.plans import inputs
 from tarmac.plans.series_jobs import SERIES_CTE
 from tarmac.session import fresh_dir
+from tarmac.streaming.logs import BATCH, append_batch, read_log
 
 REJECTED = ("header", "bad_key")
 
@@ -164,16 +166,49 @@ def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return flights.current_versions(merged)
 
 
-def flight_records_current(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_load_into(spark: SparkSession, table_dir: str, load: DataFrame, load_id: int) -> None:
+    """Merge one load into the current-flight table at ``table_dir``.
+
+    The table is an append-only log tagged with the load id; only lines
+    newer than the version the table already holds for their flight are
+    appended, so merging a load twice adds nothing the second time.
+    """
+    schema = load.schema
+    log = read_log(spark, table_dir, schema)
+    current = flights.current_versions(log.drop(BATCH))
+    incoming = flights.current_versions(load)
+    held = current.join(incoming.select("flight_id"), "flight_id", "left_semi")
+    winners = merge_current(held, incoming)
+    fresh = winners.join(held.select("flight_id", *LINE_KEY), ["flight_id", *LINE_KEY], "left_anti")
+    append_batch(fresh.select(*load.columns), table_dir, load_id)
+
+
+def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current-flight table: one row per flight, its latest merged version."""
+    return flights.current_versions(spark.read.parquet(table_dir).drop(BATCH))
+
+
+def flight_records_current(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, merges: int = 4
+) -> DataFrame:
     """Current table of flights: one row per flight_id, its latest delivered line, all columns.
 
-    The lines are merged into the table at ``out_dir/current`` when one
-    exists there, so reapplying a load leaves the table unchanged.
+    The source files are merged into the table in load order, ``merges``
+    loads of consecutive files; each merge upserts by flight_id, so the
+    table after the last merge holds the latest version of every flight.
+    The file list is read on the driver: one name per loaded file.
     """
     out = out_dir or fresh_dir(spark, "flight_records_current")
-    lines = inputs.flight_records(spark, tables_dir)
-    merge_current(None, lines).write.mode("errorifexists").parquet(f"{out}/current")
-    return spark.read.parquet(f"{out}/current")
+    lines = inputs.flight_records(spark, tables_dir).where(F.col("flight_id").isNotNull())
+    files = [
+        r["source_file"]
+        for r in lines.groupBy("source_file").agg(F.max("ingested_at").alias("t")).orderBy("t", "source_file").collect()
+    ]
+    size = max(1, -(-len(files) // max(1, merges)))
+    for load_id, start in enumerate(range(0, len(files), size)):
+        load = lines.where(F.col("source_file").isin(files[start : start + size]))
+        merge_load_into(spark, f"{out}/current", load, load_id)
+    return read_current_table(spark, f"{out}/current")
 
 
 def hourly_weather_delay_current(spark: SparkSession, tables_dir: str) -> DataFrame:
