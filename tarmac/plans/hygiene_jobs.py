@@ -13,8 +13,6 @@ from tarmac.plans.series_jobs import SERIES_CTE
 from tarmac.session import fresh_dir
 from tarmac.streaming.logs import BATCH, append_batch, read_log
 
-REJECTED = ("header", "bad_key")
-
 _HEADER_SQL = "(coalesce(lower(origin) = 'origin', false) OR coalesce(lower(dest) = 'dest', false))"
 
 FLIGHT_LINE_VALIDATION_SQL = f"""
@@ -174,10 +172,10 @@ def merge_load_into(spark: SparkSession, table_dir: str, load: DataFrame, load_i
     appended, so merging a load twice adds nothing the second time.
     """
     schema = load.schema
-    log = read_log(spark, table_dir, schema)
-    current = flights.current_versions(log.drop(BATCH))
+    log = read_log(spark, table_dir, schema).drop(BATCH)
     incoming = flights.current_versions(load)
-    held = current.join(incoming.select("flight_id"), "flight_id", "left_semi")
+    # Only the flights of this load are looked up in the table.
+    held = flights.current_versions(log.join(incoming.select("flight_id"), "flight_id", "left_semi"))
     winners = merge_current(held, incoming)
     fresh = winners.join(held.select("flight_id", *LINE_KEY), ["flight_id", *LINE_KEY], "left_anti")
     append_batch(fresh.select(*load.columns), table_dir, load_id)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.operators import codes, flights, matrix
 from tarmac.sources.tables import read_flight_records, read_table
@@ -66,7 +65,3 @@ def airports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The query airports to classify."""
     return code_list(spark, tables_dir, QUERIES_NEW)
-
-
-def codes_only(df: DataFrame, column: str = "airport") -> DataFrame:
-    return df.select(F.col(column))

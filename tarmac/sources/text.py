@@ -106,3 +106,23 @@ def read_cluster_lines_text(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.text(path).select(strip_line_breaks("value").alias("members"))
     return lines.where(F.col("members") != "")
+
+
+def read_series_text(spark: SparkSession, path: str) -> DataFrame:
+    """An hourly series from text, one value per airport-hour; a repeated row keeps its largest value."""
+    rows = read_csv_text(spark, path, SERIES_SCHEMA).where(F.col("airport").isNotNull() & (F.col("airport") != ""))
+    keys = ["year", "month", "day", "hour", "airport"]
+    return rows.groupBy(*keys).agg(F.max("mean_delay").alias("mean_delay"))
+
+
+def read_matrix_text(spark: SparkSession, path: str) -> DataFrame:
+    """A matrix from ``a,b,distance`` text as one distance per unordered pair.
+
+    Text files carry no line order, so a pair written more than once keeps
+    its largest distance; self pairs and rows without codes are dropped.
+    """
+    rows = read_csv_text(spark, path, MATRIX_SCHEMA).where(
+        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")) & F.col("distance").isNotNull()
+    )
+    pairs = rows.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance")
+    return pairs.groupBy("a", "b").agg(F.max("distance").alias("distance"))

@@ -12,7 +12,9 @@ from tarmac.sources.text import (
     TERMS_SCHEMA,
     read_codes_text,
     read_csv_text,
+    read_matrix_text,
     read_ordered_codes_text,
+    read_series_text,
     write_csv_text,
     write_lines,
 )
@@ -60,3 +62,14 @@ def test_ordered_codes_keep_line_order(spark, scratch_dir):
     write_lines(meds, "medoid", f"{scratch_dir}/medoids", single_file=True)
     got = [tuple(r) for r in read_ordered_codes_text(spark, f"{scratch_dir}/medoids").orderBy("pos").collect()]
     assert got == [(1, "PBN"), (2, "UID"), (3, "RXA")]
+
+
+def test_series_and_matrix_readers_fold_repeated_keys(spark, scratch_dir):
+    with open(f"{scratch_dir}/series.csv", "w") as f:
+        f.write("2008,1,1,9,BOS,15.0\n2008,1,1,9,BOS,3.0\n2008,1,1,9,JFK,1.0\nbad line\n")
+    series = read_series_text(spark, f"{scratch_dir}/series.csv")
+    assert rows_of(series, "airport", "mean_delay") == [("BOS", 15.0), ("JFK", 1.0)]
+    with open(f"{scratch_dir}/matrix.csv", "w") as f:
+        f.write("BOS,ORD,10.0\nORD,BOS,12.5\nJFK,JFK,0.0\nBOS,JFK,3.0\n")
+    matrix = read_matrix_text(spark, f"{scratch_dir}/matrix.csv")
+    assert rows_of(matrix, "a", "b", "distance") == [("BOS", "JFK", 3.0), ("BOS", "ORD", 12.5)]
