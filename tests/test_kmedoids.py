@@ -86,7 +86,9 @@ def test_missing_pair_counts_zero_and_ties_go_to_last_medoid(spark):
 
 def _brute_round(codes, dist, medoids):
     """One standard round, written out directly from the definition."""
-    d = lambda x, y: 0.0 if x == y else dist.get((min(x, y), max(x, y)), 0.0)
+    def d(x, y):
+        return 0.0 if x == y else dist.get((min(x, y), max(x, y)), 0.0)
+
     meds = dict(medoids)
     assign = {}
     for e in codes:
