@@ -305,7 +305,9 @@ def silhouette(assignment: DataFrame, matrix: DataFrame) -> DataFrame:
         F.min(F.when(other, F.col("dsum") / F.col("size"))).alias("b_linked"),
         F.count(F.when(other, F.lit(1))).alias("others_linked"),
     )
-    a = F.coalesce(F.col("own_sum"), F.lit(0.0)) / (F.col("own_size") - 1)
+    a = F.when(F.col("own_size") > 1, F.coalesce(F.col("own_sum"), F.lit(0.0)) / (F.col("own_size") - 1)).otherwise(
+        F.lit(0.0)
+    )
     b = F.when(F.col("others_linked") < F.lit(k - 1), F.lit(0.0)).otherwise(F.col("b_linked"))
     scored = per.select("i", "medoid", "own_size", a.alias("a"), b.alias("b"))
     denom = F.greatest("a", "b")

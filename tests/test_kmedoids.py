@@ -158,3 +158,37 @@ def test_silhouette_and_total_cost(spark, line_matrix):
     # A: own cluster B, C at 1 and 3 -> a = 2; other cluster D, E, F, G -> b = 13.25
     assert sil["A"] == pytest.approx((13.25 - 2.0) / 13.25)
     assert set(sil) == set(POSITIONS)
+
+
+def test_silhouette_matches_brute_force(spark):
+    rng = random.Random(11)
+    codes = [f"S{i:02d}" for i in range(10)]
+    dist = {(a, b): float(rng.randint(1, 30)) for a, b in itertools.combinations(codes, 2) if rng.random() < 0.6}
+    labels = {c: rng.choice([1, 2, 3]) for c in codes}
+    labels["S00"], labels["S01"], labels["S02"] = 1, 2, 3
+    lone = "S09"
+    labels[lone] = 4
+
+    def d(x, y):
+        return dist.get((min(x, y), max(x, y)), 0.0)
+
+    want = {}
+    for c in codes:
+        own = [o for o in codes if labels[o] == labels[c] and o != c]
+        if not own:
+            want[c] = 0.0
+            continue
+        a = sum(d(c, o) for o in own) / len(own)
+        b = min(
+            sum(d(c, o) for o in codes if labels[o] == k) / sum(1 for o in codes if labels[o] == k)
+            for k in set(labels.values()) - {labels[c]}
+        )
+        want[c] = 0.0 if max(a, b) == 0 else (b - a) / max(a, b)
+    matrix = spark.createDataFrame([(a, b, v) for (a, b), v in dist.items()], "a string, b string, distance double")
+    assignment = spark.createDataFrame(
+        [(c, labels[c], f"M{labels[c]}", 0.0) for c in codes], "airport string, pos int, medoid string, distance double"
+    )
+    got = {r.airport: r.silhouette for r in kmedoids.silhouette(assignment, matrix).collect()}
+    assert got.keys() == want.keys()
+    for c in codes:
+        assert got[c] == pytest.approx(want[c], abs=1e-12), c
