@@ -13,7 +13,7 @@ cluster.  Two rule sets exist:
     medoid (ties to the highest position).  The cheapest candidate wins, ties
     kept by the incumbent, else the smallest code.  k never shrinks and the
     total cost never rises, so the rounds end.
-``reference``
+``legacy``
     Every entity, medoids included, joins the nearest medoid other than
     itself, so a medoid sits in another medoid's cluster while still being a
     candidate in its own.  On a cost tie the incumbent loses and the largest
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 COST_SCALE = 1_000_000
-RULES = ("standard", "reference")
+RULES = ("standard", "legacy")
 # The medoids travel inside every round's plan; seed lists longer than this are refused.
 MAX_MEDOIDS = 10_000
 
@@ -102,7 +102,7 @@ def assign(entities: DataFrame, medoids, matrix: DataFrame, rules: str = "standa
     Distances to medoids come from the edges touching a medoid; a medoid with
     no edge to the entity is at distance 0.  Ties go to the highest position.
     Under ``standard`` a medoid is assigned to itself at distance 0; under
-    ``reference`` an entity never picks itself.
+    ``legacy`` an entity never picks itself.
 
     The k medoids travel inside the plan as literal maps, so finding the
     edges that touch a medoid is a map lookup in the scan of the matrix, and
@@ -125,7 +125,7 @@ def assign(entities: DataFrame, medoids, matrix: DataFrame, rules: str = "standa
     )
     own_pos = pos_of[F.col("airport")]
     unlinked = F.array_except(all_pos, F.col("linked"))
-    if rules == "reference":
+    if rules == "legacy":
         unlinked = F.array_except(unlinked, F.array(F.coalesce(own_pos, F.lit(-1))))
     zero_pick = F.array_max(unlinked)
     zero_best = F.when(zero_pick.isNotNull(), F.struct(F.lit(0.0).alias("distance"), (-zero_pick).alias("neg_pos")))
@@ -141,7 +141,7 @@ def assign(entities: DataFrame, medoids, matrix: DataFrame, rules: str = "standa
 def candidates(assignment: DataFrame, medoids, rules: str = "standard") -> DataFrame:
     """Candidates of every cluster: its medoid plus the entities assigned to it, ``(pos, candidate)``.
 
-    Under ``reference`` only clusters that received an entity have candidates.
+    Under ``legacy`` only clusters that received an entity have candidates.
     """
     _check_rules(rules)
     members = assignment.select("pos", F.col("airport").alias("candidate"))
@@ -199,7 +199,7 @@ def elect(costs: DataFrame, medoids, rules: str = "standard") -> DataFrame:
         (units / F.lit(float(COST_SCALE))).alias("cost"),
         "members",
     ).withColumn("changed", F.col("medoid") != F.col("old_medoid"))
-    if rules == "reference":
+    if rules == "legacy":
         first_pos = out.groupBy("medoid").agg(F.min("pos").alias("pos"))
         out = out.join(first_pos, ["medoid", "pos"], "left_semi")
     return out.select("pos", "old_medoid", "medoid", "cost", "members", "changed")

@@ -202,10 +202,10 @@ def kmedoids_step_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kmedoids.step(entities, seeds, matrix, "standard")
 
 
-def kmedoids_step_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One k-medoids round under the original program's rules, from the seeds_k8 medoids."""
+def kmedoids_step_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One k-medoids round under the legacy rules, from the seeds_k8 medoids."""
     matrix, seeds, entities = _given_round_inputs(spark, tables_dir, with_seeds=False)
-    return kmedoids.step(entities, seeds, matrix, "reference").select("pos", "old_medoid", "medoid", "cost", "changed")
+    return kmedoids.step(entities, seeds, matrix, "legacy").select("pos", "old_medoid", "medoid", "cost", "changed")
 
 
 def _write_fit(spark: SparkSession, fitted: Fitted, out: str) -> None:
@@ -232,16 +232,16 @@ def kmedoids_fit_standard(spark: SparkSession, tables_dir: str, out_dir: str | N
     return fitted.assignment
 
 
-def kmedoids_fit_reference(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The original program's rounds from seeds_k8, until no change or 20 rounds; each round in its own folder.
+def kmedoids_fit_legacy(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Legacy-rule rounds from seeds_k8, until no change or 20 rounds; each round in its own folder.
 
     Columns: pos, medoid, rounds, converged.
     """
-    out = out_dir or fresh_dir(spark, "kmedoids_fit_reference")
+    out = out_dir or fresh_dir(spark, "kmedoids_fit_legacy")
     matrix = inputs.given_matrix(spark, tables_dir)
     seeds = inputs.seed_list(spark, tables_dir, SEEDS)
     fitted = fit_medoids(
-        spark, matrix, seeds, kmedoids.entity_frame(matrix), rules="reference", store=f"{out}/rounds"
+        spark, matrix, seeds, kmedoids.entity_frame(matrix), rules="legacy", store=f"{out}/rounds"
     )
     res = fitted.result
     rows = [(p, m, res.rounds, res.converged) for p, m in res.medoids]

@@ -37,9 +37,9 @@ def _fit(spark, matrix, codes, rules, max_iter=6):
         ("AB", "standard", ["AD", "BE", "BE"], True, 3),
         ("ABG", "standard", ["ABE", "ABE"], True, 2),
         ("D", "standard", ["D"], True, 1),
-        ("D", "reference", ["D"], True, 1),
-        ("AD", "reference", ["CE", "BE", "CE", "BE"], False, 4),
-        ("ABG", "reference", ["BCF", "BCE", "BCF", "BCE"], False, 4),
+        ("D", "legacy", ["D"], True, 1),
+        ("AD", "legacy", ["CE", "BE", "CE", "BE"], False, 4),
+        ("ABG", "legacy", ["BCF", "BCE", "BCF", "BCE"], False, 4),
     ],
 )
 def test_fit_histories(spark, line_matrix, codes, rules, history, converged, rounds):
@@ -50,11 +50,11 @@ def test_fit_histories(spark, line_matrix, codes, rules, history, converged, rou
     assert result.rounds == rounds
 
 
-def test_reference_first_round_costs(spark, line_matrix):
+def test_legacy_first_round_costs(spark, line_matrix):
     seeds = _seeds(spark, ["A", "D"])
     entities = kmedoids.entity_frame(line_matrix)
-    assignment = kmedoids.assign(entities, seeds, line_matrix, "reference")
-    costs = kmedoids.candidate_costs(kmedoids.candidates(assignment, seeds, "reference"), line_matrix)
+    assignment = kmedoids.assign(entities, seeds, line_matrix, "legacy")
+    costs = kmedoids.candidate_costs(kmedoids.candidates(assignment, seeds, "legacy"), line_matrix)
     got = rows_of(costs, "pos", "candidate", "cost")
     want = [(1, "A", 14.0), (1, "B", 12.0), (1, "C", 12.0), (1, "D", 26.0),
             (2, "A", 53.0), (2, "D", 23.0), (2, "E", 21.0), (2, "F", 24.0), (2, "G", 27.0)]
@@ -71,7 +71,7 @@ def test_standard_step_costs_and_members(spark, line_matrix):
 def test_single_medoid_has_no_phantom_cluster(spark, line_matrix):
     seeds = _seeds(spark, ["D"])
     entities = kmedoids.entity_frame(line_matrix)
-    got = rows_of(kmedoids.step(entities, seeds, line_matrix, "reference"), "pos", "medoid", "cost", "changed")
+    got = rows_of(kmedoids.step(entities, seeds, line_matrix, "legacy"), "pos", "medoid", "cost", "changed")
     assert got == [(1, "D", 39.0, False)]
 
 
