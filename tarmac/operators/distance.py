@@ -35,6 +35,26 @@ from tarmac.functions.columns import truncated_units
 HOUR_SLOT = ("year", "month", "day", "hour")
 
 
+def co_nonzero_pairs(rows: DataFrame, slot_cols: Sequence[str], code: str = "code", blocks: int = 1) -> DataFrame:
+    """Self join of ``rows`` on the slot, keeping each pair of distinct codes once (``l.code < r.code``).
+
+    With ``blocks > 1`` every slot is split into ``blocks * blocks`` groups:
+    a row on the left goes to the block of its code paired with every right
+    block, and the other way round, so each pair meets in exactly one group.
+    A slot crowded with entities is then spread over many tasks, at the cost
+    of sending every row ``blocks`` times.  Columns are prefixed ``l.`` and ``r.``.
+    """
+    slot_cols = list(slot_cols)
+    if blocks <= 1:
+        l, r = rows.alias("l"), rows.alias("r")
+        return l.join(r, slot_cols).where(F.col(f"l.{code}") < F.col(f"r.{code}"))
+    block = F.pmod(F.xxhash64(F.col(code)), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    l = rows.withColumn("_bl", block).withColumn("_br", every).alias("l")
+    r = rows.withColumn("_br", block).withColumn("_bl", every).alias("r")
+    return l.join(r, [*slot_cols, "_bl", "_br"]).where(F.col(f"l.{code}") < F.col(f"r.{code}"))
+
+
 def restrict_to_domain(series: DataFrame, domain: DataFrame, entity: str = "airport") -> DataFrame:
     """Keep series rows whose entity is in ``domain(entity)``."""
     return series.join(domain.select(entity).distinct(), entity, "left_semi")
@@ -59,7 +79,12 @@ def zero_filled_series(
 
 
 def pair_terms(
-    series: DataFrame, domain: DataFrame, slot_cols: Sequence[str] = HOUR_SLOT, entity: str = "airport", value: str = "mean_delay"
+    series: DataFrame,
+    domain: DataFrame,
+    slot_cols: Sequence[str] = HOUR_SLOT,
+    entity: str = "airport",
+    value: str = "mean_delay",
+    slot_blocks: int = 1,
 ) -> DataFrame:
     """Squared differences per slot for every domain pair ``a < b`` with a non-zero side.
 
@@ -87,8 +112,7 @@ def pair_terms(
             (F.col("x") * F.col("x")).alias("sq_diff"),
         )
     )
-    l, r = nonzero.alias("l"), nonzero.alias("r")
-    both = l.join(r, [*slot_cols]).where(F.col("l.ent") < F.col("r.ent"))
+    both = co_nonzero_pairs(nonzero, slot_cols, "ent", slot_blocks)
     two_sided = both.select(
         *slot_cols,
         F.col("l.ent").alias("a"),
@@ -116,13 +140,15 @@ def distance_matrix(
     value: str = "mean_delay",
     digits: int = 0,
     group_cols: Sequence[str] = (),
+    slot_blocks: int = 1,
 ) -> DataFrame:
     """Delay distance of every domain pair ``a < b`` where either side has a non-zero value.
 
     Equal to ``matrix_from_terms(pair_terms(series, domain), digits)`` but
     computed from per-entity norms plus the co-non-zero slots only.  With
     ``group_cols`` (a subset of the slot columns, such as the year) one
-    matrix is computed per group, over the same domain.
+    matrix is computed per group, over the same domain.  ``slot_blocks``
+    splits crowded slots in the self join (see ``co_nonzero_pairs``).
     Columns: group columns, a, b, distance.
     """
     slot_cols, group = list(slot_cols), list(group_cols)
@@ -139,11 +165,9 @@ def distance_matrix(
     )
     norms = nonzero.groupBy(*group, "code").agg(F.sum("fx").alias("norm"))
 
-    l, r = nonzero.alias("l"), nonzero.alias("r")
     diff = F.col("l.x") - F.col("r.x")
     correction = (
-        l.join(r, [*slot_cols])
-        .where(F.col("l.code") < F.col("r.code"))
+        co_nonzero_pairs(nonzero, slot_cols, "code", slot_blocks)
         .select(
             *group,
             F.col("l.code").alias("a"),

@@ -44,11 +44,12 @@ def _dense(data, domain, digits):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(data=cells, digits=st.sampled_from([0, 6]), parts=st.integers(1, 4))
-def test_sparse_matrix_equals_dense_definition(spark, data, digits, parts):
+@given(data=cells, digits=st.sampled_from([0, 6]), parts=st.integers(1, 4), blocks=st.sampled_from([1, 3]))
+def test_sparse_matrix_equals_dense_definition(spark, data, digits, parts, blocks):
     series = _series(spark, data).repartition(parts)
     domain = spark.createDataFrame([(c,) for c in CODES[:5]], "airport string")
-    got = {(r.a, r.b): r.distance for r in distance.distance_matrix(series, domain, digits=digits).collect()}
+    matrix = distance.distance_matrix(series, domain, digits=digits, slot_blocks=blocks)
+    got = {(r.a, r.b): r.distance for r in matrix.collect()}
     want = _dense(data, CODES[:5], digits)
     assert got.keys() == want.keys()
     for pair, value in want.items():
@@ -65,3 +66,14 @@ def test_explicit_zero_rows_change_nothing(spark, data):
         padded.setdefault((5, code), 0.0)
     more = {(r.a, r.b): r.distance for r in distance.distance_matrix(_series(spark, padded), domain).collect()}
     assert base == more
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=cells)
+def test_split_slots_give_the_same_terms(spark, data):
+    series = _series(spark, data)
+    domain = spark.createDataFrame([(c,) for c in CODES], "airport string")
+    cols = ["year", "month", "day", "hour", "a", "b", "sq_diff"]
+    plain = sorted(tuple(r) for r in distance.pair_terms(series, domain).select(*cols).collect())
+    split = sorted(tuple(r) for r in distance.pair_terms(series, domain, slot_blocks=4).select(*cols).collect())
+    assert plain == split
