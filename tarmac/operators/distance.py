@@ -65,17 +65,24 @@ def zero_filled_series(
 ) -> DataFrame:
     """Every slot present in ``series`` times every domain entity, 0.0 where the entity has no row.
 
-    The output has one row per slot and domain entity by definition; the
-    domain is one row per entity, so Spark broadcasts it when its measured size
-    is under the broadcast threshold and plans a distributed product otherwise.
+    The output has one row per slot and domain entity by definition.  Each
+    slot's domain values are first gathered into one map (at most one entry
+    per domain entity), so only the series moves in the shuffle; the slot x
+    domain product is then formed where the slot's map lives, against the
+    domain list, which adaptive execution broadcasts when it is small.
     """
     slot_cols = list(slot_cols)
     dom = domain.select(entity).distinct()
-    slots = series.select(*slot_cols).distinct()
-    grid = slots.crossJoin(dom)
-    inside = restrict_to_domain(series, dom, entity).select(*slot_cols, entity, value)
-    filled = grid.join(inside, [*slot_cols, entity], "left")
-    return filled.select(*slot_cols, entity, F.coalesce(F.col(value), F.lit(0.0)).alias("value"))
+    inside = restrict_to_domain(series, dom, entity)
+    values = series.select(*slot_cols).distinct().join(
+        inside.groupBy(*slot_cols).agg(F.map_from_entries(F.collect_list(F.struct(entity, value))).alias("_values")),
+        slot_cols,
+        "left",
+    )
+    filled = values.crossJoin(dom)
+    return filled.select(
+        *slot_cols, entity, F.coalesce(F.col("_values")[F.col(entity)], F.lit(0.0)).alias("value")
+    )
 
 
 def pair_terms(
@@ -91,7 +98,8 @@ def pair_terms(
     Columns: slot columns, a, b, sq_diff.  Two kinds of rows make up the
     output: pairs where only one side is non-zero (the other side is any
     domain entity without a non-zero value in the slot), and pairs where both
-    sides are non-zero, found by a self join on the slot.
+    sides are non-zero, found by a self join on the slot.  The output has
+    about (non-zero rows x domain) rows by definition.
     """
     slot_cols = list(slot_cols)
     dom = domain.select(F.col(entity).alias("other")).distinct()
@@ -100,11 +108,14 @@ def pair_terms(
         .where(F.col(value) != 0)
         .select(*slot_cols, F.col(entity).alias("ent"), F.col(value).alias("x"))
     )
-    busy = nonzero.select(*slot_cols, F.col("ent").alias("other"))
+    # The non-zero codes of each slot, at most one per domain entity, travel
+    # with the slot's rows; the product with the domain is then formed
+    # locally and filtered, so it is never shuffled.
+    busy = nonzero.groupBy(*slot_cols).agg(F.collect_set("ent").alias("_busy"))
     one_sided = (
-        nonzero.crossJoin(dom)
-        .where(F.col("ent") != F.col("other"))
-        .join(busy, [*slot_cols, "other"], "left_anti")
+        nonzero.join(busy, slot_cols)
+        .crossJoin(dom)
+        .where(~F.array_contains(F.col("_busy"), F.col("other")))
         .select(
             *slot_cols,
             F.least("ent", "other").alias("a"),
