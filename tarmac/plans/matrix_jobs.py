@@ -82,6 +82,9 @@ SELECT a, b, sqrt(CAST(sum({_snapped_floor_sql('(x - y) * (x - y)')}) AS DOUBLE)
 FROM terms GROUP BY a, b"""
 )
 
+# The staged chain ends in the same matrix as the one-job chain.
+STAGED_TEXT_OUTPUTS_SQL = FLIGHTS_TO_DISTANCE_MATRIX_SQL
+
 DISTANCE_MATRIX_PRECISE_SQL = (
     "WITH" + SERIES_CTE + "," + _FLIGHT_DOMAIN + "," + _DENSE_TERMS + f"""
 SELECT a, b, sqrt(CAST(sum({_snapped_floor_sql('(x - y) * (x - y)', '1000000')}) AS DOUBLE) / 1000000.0) AS distance
