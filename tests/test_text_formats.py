@@ -73,3 +73,14 @@ def test_series_and_matrix_readers_fold_repeated_keys(spark, scratch_dir):
         f.write("BOS,ORD,10.0\nORD,BOS,12.5\nJFK,JFK,0.0\nBOS,JFK,3.0\n")
     matrix = read_matrix_text(spark, f"{scratch_dir}/matrix.csv")
     assert rows_of(matrix, "a", "b", "distance") == [("BOS", "JFK", 3.0), ("BOS", "ORD", 12.5)]
+
+
+def test_cluster_line_files_feed_the_cluster_members(spark, scratch_dir):
+    from tarmac.operators.codes import cluster_members
+    from tarmac.sources.text import read_cluster_lines_text
+
+    with open(f"{scratch_dir}/clusters.txt", "w") as f:
+        f.write("A,B,C\r\n\nD, E,\nA,B,C\n")
+    lines = read_cluster_lines_text(spark, f"{scratch_dir}/clusters.txt")
+    got = rows_of(cluster_members(lines), "cluster", "member")
+    assert got == [("A,B,C", "A"), ("A,B,C", "B"), ("A,B,C", "C"), ("D, E,", " E"), ("D, E,", "D")]
