@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from tarmac.operators import classify, flights, kmedoids
+from tarmac.operators import classify, distance, flights, kmedoids
 from tarmac.operators.kmedoids import FitResult
 from tarmac.plans import inputs
 from tarmac.plans.hygiene_jobs import MATRIX_PAIRS_CTE
@@ -320,3 +320,40 @@ def flights_to_clusters(spark: SparkSession, tables_dir: str, out_dir: str | Non
     fitted, _ = flight_clusters(spark, tables_dir)
     _write_fit(spark, fitted, out)
     return fitted.assignment
+
+
+def cluster_stability_by_year(spark: SparkSession, tables_dir: str, list_name: str = "seeds_k4") -> DataFrame:
+    """Standard k-medoids on every year's delay matrix from the same seeds, compared year to year.
+
+    The matrix of all years is built in one grouped plan and materialized;
+    each year's fit reads its slice.  One row per year: rounds, converged,
+    total_cost (summed member-to-medoid distance) and same_medoid_share, the
+    share of airports assigned to the same medoid as in the previous year
+    (null for the first year).  The year list is read on the driver: one
+    value per calendar year.
+    """
+    records = inputs.flight_records(spark, tables_dir)
+    series = flights.hourly_delay(flights.delay_events(records))
+    domain = materialize(flights.airport_list(records))
+    yearly = materialize(distance.distance_matrix_by(series, domain, "year"))
+    seeds = inputs.seed_list(spark, tables_dir, list_name)
+    entities = materialize(
+        domain.unionByName(kmedoids.medoid_frame(spark, seeds).select(F.col("medoid").alias("airport"))).distinct()
+    )
+    years = sorted(int(r["year"]) for r in yearly.select("year").distinct().collect())
+    rows, previous = [], None
+    for year in years:
+        fitted = fit_medoids(spark, yearly.where(F.col("year") == year).drop("year"), seeds, entities)
+        assignment = materialize(fitted.assignment)
+        cost = kmedoids.total_cost(assignment).agg(F.sum("cost")).collect()[0][0]
+        share = None
+        if previous is not None:
+            same = assignment.alias("x").join(previous.alias("y"), "airport").agg(
+                F.avg((F.col("x.medoid") == F.col("y.medoid")).cast("double"))
+            )
+            share = same.collect()[0][0]
+        rows.append((year, fitted.result.rounds, fitted.result.converged, float(cost or 0.0), share))
+        previous = assignment
+    return spark.createDataFrame(
+        rows, "year int, rounds int, converged boolean, total_cost double, same_medoid_share double"
+    )
