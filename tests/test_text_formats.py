@@ -84,3 +84,25 @@ def test_cluster_line_files_feed_the_cluster_members(spark, scratch_dir):
     lines = read_cluster_lines_text(spark, f"{scratch_dir}/clusters.txt")
     got = rows_of(cluster_members(lines), "cluster", "member")
     assert got == [("A,B,C", "A"), ("A,B,C", "B"), ("A,B,C", "C"), ("D, E,", " E"), ("D, E,", "D")]
+
+
+def test_series_export_orders_rows_within_each_file(spark, scratch_dir):
+    import glob
+
+    from conftest import data_root
+
+    from tarmac.plans.series_jobs import series_text_export
+
+    out = f"{scratch_dir}/export"
+    lines = series_text_export(spark, f"{data_root()}/sf0.001", out)
+    files = sorted(glob.glob(f"{out}/part-*"))
+    assert files
+    total = 0
+    for path in files:
+        with open(path) as f:
+            rows = [line.rstrip("\n").split(",") for line in f if line.strip()]
+        total += len(rows)
+        keys = [(int(y), int(m), -int(d), code, -int(h)) for y, m, d, h, code, _ in rows]
+        assert keys == sorted(keys), path
+    assert total == lines.count()
+    assert all(len(r.line.split(",")) == 6 for r in lines.collect())
