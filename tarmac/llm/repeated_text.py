@@ -213,8 +213,12 @@ def _counted_spans(pieces: DataFrame, length: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Runs of starts of repeated strings: ``key``, ``first``, ``last``; runs may overlap."""
     pieces = stored(_pieces(docs, length), "text-pieces")
-    kinds = pieces.groupBy("bucket", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "first", "last")).alias("at")
+    # Written out, so that the joins below read it as a plain side and can split crowded keys.
+    kinds = stored(
+        pieces.groupBy("bucket", "digest").agg(
+            F.count("*").alias("copies"), F.min(F.struct("key", "first", "last")).alias("at")
+        ),
+        "piece-kinds",
     )
     whole = pieces.join(kinds.filter("copies > 1").select("bucket", "digest"), ["bucket", "digest"])
     shared = kinds.groupBy("bucket").agg(F.count("*").alias("kinds")).filter("kinds > 1")
