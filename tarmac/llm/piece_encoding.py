@@ -22,10 +22,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.memory import RecentResults
+
 MARK = "▁"
-# Distinct words, and joints of two pieces, a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
-REMEMBERED_JOINTS = 2_000_000
+# Distinct words a worker remembers (up to twice as many are held), and joints before it starts afresh.
+REMEMBERED_WORDS = 250_000
+REMEMBERED_JOINTS = 300_000
 
 
 class PieceEncoder:
@@ -46,7 +48,7 @@ class PieceEncoder:
         # Characters outside the vocabulary never merge, so they separate words too.
         letters = re.escape("".join(p for p in self.ids if len(p) == 1 and p != MARK))
         self.units = re.compile(f"{MARK}*[{letters}]+|{MARK}+|[^{MARK}{letters}]+")
-        self.words: dict[str, bytes] = {}
+        self.words = RecentResults(REMEMBERED_WORDS)
         self.joints: dict[tuple[str, str], bool] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -101,11 +103,10 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit piece ids of each text; an empty text has none."""
         split = [self.units.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
+        self.words.renew()
         if len(self.joints) > REMEMBERED_JOINTS:
             self.joints.clear()
-        self.learn(sorted(set().union(*split) - self.words.keys()))
+        self.learn(sorted(self.words.missing_of(set().union(*split))))
         for units in split:
             yield b"".join(map(self.words.__getitem__, units))
 

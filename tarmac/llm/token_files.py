@@ -21,7 +21,6 @@ payload    binary       the packed ids
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -32,15 +31,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tarmac.llm.memory import RecentResults
+
 BLOCK_IDS = 1 << 17
-# Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+# Distinct words a worker remembers; up to twice as many are held.
+REMEMBERED_WORDS = 250_000
 BLOCK_SCHEMA = (
     "part int, block int, part_start long, bits int, doc_ids array<long>, ends array<long>, payload binary"
 )
 
-# Letters, then signs that always form tokens of their own.
-_WORD_AND_SIGNS = re.compile(rb"([A-Za-z]+)([^A-Za-z0-9'\x80-\xff]+)")
+_WORDS_AT_ONCE = 1000
+# Signs that form tokens of their own after letters.
+_SIGNS = ".,;:!?|#$%&*"
 
 
 def id_bits(vocabulary_size: int) -> int:
@@ -74,27 +76,54 @@ def unpack_ids(payload: bytes, bits: int, first: int, last: int) -> np.ndarray:
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    For tokenizers that drop white space and never join characters across it.
+    For tokenizers that drop white space, never join characters across it, and
+    mark the last token of a run of letters.
     """
 
     def __init__(self, tokenizer_path: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.known: dict[bytes, bytes] = {}
+        suffix = self.tokenizer.model.end_of_word_suffix
+        if not suffix:
+            raise ValueError("the tokenizer must mark the ends of words")
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.known = RecentResults(REMEMBERED_WORDS)
+
+    def _encode_all(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Words of letters only: encoded as one text, which is cut at the ends of words."""
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            part = words[first : first + _WORDS_AT_ONCE]
+            ids = self._encode_all([" ".join(part)])[0]
+            ends = (4 * np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 4).tolist()
+            pieces = [ids[a:b] for a, b in zip([0, *ends], ends)]
+            if len(pieces) != len(part):  # a letter that the tokenizer turns into several signs
+                pieces = self._encode_all(part)
+            self.known.update(zip((w.encode() for w in part), pieces))
 
     def _learn(self, words: set[bytes]) -> None:
-        split = {w: m for w in words if (m := _WORD_AND_SIGNS.fullmatch(w))}
-        simple = (words - split.keys()) | {p for m in split.values() for p in (m[1].lower(), m[2])}
-        simple = list(simple - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in simple], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(simple, encoded))
-        self.known.update((w, self.known[m[1].lower()] + self.known[m[2]]) for w, m in split.items())
+        split = {}
+        for word in words:
+            text = word.decode()
+            letters = text.rstrip(_SIGNS)
+            if len(letters) < len(text) and letters.isalpha():
+                letters = letters.lower() if letters.isascii() else letters
+                split[word] = letters.encode(), text[len(text.rstrip(_SIGNS)) :].encode()
+        parts = {part for parts in split.values() for part in parts}
+        simple = [w.decode() for w in self.known.missing_of(parts) | (words - split.keys())]
+        self._learn_letters([w for w in simple if w.isalpha()])
+        others = [w for w in simple if not w.isalpha()]
+        self.known.update(zip((w.encode() for w in others), self._encode_all(others)))
+        self.known.update((word, self.known[letters] + self.known[signs]) for word, (letters, signs) in split.items())
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each UTF-8 text."""
         split = [text.split() for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        missing = set().union(*split) - self.known.keys()
+        self.known.renew()
+        missing = self.known.missing_of(set().union(*split))
         if missing:
             self._learn(missing)
         for words in split:
