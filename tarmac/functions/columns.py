@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # stored as doubles, so a term whose exact value is the integer k can come out
 # as k - 1e-13; truncating that would lose a whole unit.  Values this close to
 # an integer are taken to be that integer.
-SNAP_TOLERANCE = 1e-9
+SNAP_TOLERANCE = 1e-12
 
 
 def _col(c: Column | str) -> Column:

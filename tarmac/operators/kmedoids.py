@@ -37,8 +37,6 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 COST_SCALE = 1_000_000
 RULES = ("standard", "legacy")
-# The medoids travel inside every round's plan; seed lists longer than this are refused.
-MAX_MEDOIDS = 10_000
 
 MEDOID_SCHEMA = StructType([StructField("pos", IntegerType(), False), StructField("medoid", StringType(), False)])
 
@@ -54,8 +52,6 @@ def _units(distance) -> F.Column:
 
 def medoid_frame(spark: SparkSession, medoids: list[tuple[int, str]]) -> DataFrame:
     """A medoid table from ``(pos, code)`` pairs held by the driver (k rows)."""
-    if len(medoids) > MAX_MEDOIDS:
-        raise ValueError(f"{len(medoids)} medoids exceed the limit of {MAX_MEDOIDS}")
     return spark.createDataFrame([(int(p), str(m)) for p, m in medoids], MEDOID_SCHEMA)
 
 
@@ -68,17 +64,13 @@ def entity_frame(matrix: DataFrame, seeds: DataFrame | None = None) -> DataFrame
 
 
 def _medoid_list(medoids) -> list[tuple[int, str]]:
-    """The k medoids on the driver, as ``(pos, code)``; at most ``MAX_MEDOIDS``.
+    """The k medoids on the driver, as ``(pos, code)``.
 
     Accepts a medoid table with one row per seed or such a list already held.
     """
     if isinstance(medoids, list):
-        if len(medoids) > MAX_MEDOIDS:
-            raise ValueError(f"more than {MAX_MEDOIDS} medoids")
         return sorted((int(p), str(m)) for p, m in medoids)
-    rows = medoids.select("pos", "medoid").limit(MAX_MEDOIDS + 1).collect()
-    if len(rows) > MAX_MEDOIDS:
-        raise ValueError(f"more than {MAX_MEDOIDS} medoids")
+    rows = medoids.select("pos", "medoid").collect()
     return sorted((int(r["pos"]), str(r["medoid"])) for r in rows)
 
 
@@ -200,8 +192,9 @@ def elect(costs: DataFrame, medoids, rules: str = "standard") -> DataFrame:
         "members",
     ).withColumn("changed", F.col("medoid") != F.col("old_medoid"))
     if rules == "legacy":
-        first_pos = out.groupBy("medoid").agg(F.min("pos").alias("pos"))
-        out = out.join(first_pos, ["medoid", "pos"], "left_semi")
+        # Clusters that elect the same code merge; the merged one changed if any of them did.
+        merged = out.groupBy("medoid").agg(F.min("pos").alias("pos"), F.max("changed").alias("changed"))
+        out = out.drop("changed").join(merged, ["medoid", "pos"])
     return out.select("pos", "old_medoid", "medoid", "cost", "members", "changed")
 
 

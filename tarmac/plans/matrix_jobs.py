@@ -25,7 +25,7 @@ DAY_SLOT = ("year", "month", "day")
 def _snapped_floor_sql(x: str, scale: str = "1") -> str:
     """SQL for the truncation of ``x * scale`` used by the distance, snapping near-integers."""
     v = f"(({x}) * {scale})"
-    return f"(CASE WHEN abs({v} - round({v})) <= greatest(1.0, abs({v})) * 1e-9 THEN round({v}) ELSE floor({v}) END)"
+    return f"(CASE WHEN abs({v} - round({v})) <= greatest(1.0, abs({v})) * 1e-12 THEN round({v}) ELSE floor({v}) END)"
 
 
 # Dense definition: every slot of the series times every pair of domain codes,

@@ -94,7 +94,7 @@ FROM series ORDER BY mean_delay DESC, year, month, day, hour, airport LIMIT 20""
 SERIES_SPARSITY_BY_AIRPORT_SQL = "WITH" + SERIES_CTE + """
 SELECT airport, count(*) AS slots, count(*) FILTER (WHERE mean_delay <> 0) AS nonzero,
        CAST(sum(CASE WHEN abs(mean_delay * mean_delay - round(mean_delay * mean_delay))
-                          <= greatest(1.0, mean_delay * mean_delay) * 1e-9
+                          <= greatest(1.0, mean_delay * mean_delay) * 1e-12
                      THEN round(mean_delay * mean_delay) ELSE floor(mean_delay * mean_delay) END) AS BIGINT)
          AS squared_sum
 FROM series GROUP BY airport"""

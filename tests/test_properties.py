@@ -37,7 +37,7 @@ def _dense(data, domain, digits):
                 present = True
                 scaled = (x - y) ** 2 * 10**digits
                 near = round(scaled)
-                total += near if abs(scaled - near) <= max(1.0, abs(scaled)) * 1e-9 else math.floor(scaled)
+                total += near if abs(scaled - near) <= max(1.0, abs(scaled)) * 1e-12 else math.floor(scaled)
             if present:
                 out[(a, b)] = math.sqrt(total / 10**digits)
     return out
