@@ -11,6 +11,7 @@ from tarmac.functions.columns import (
     is_header_line,
     parse_delay,
     parse_int_text,
+    parse_number,
     strip_line_breaks,
     truncated_units,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "is_header_line",
     "parse_delay",
     "parse_int_text",
+    "parse_number",
     "strip_line_breaks",
     "truncated_units",
 ]

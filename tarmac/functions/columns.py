@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # an integer are taken to be that integer.
 SNAP_TOLERANCE = 1e-12
 
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -26,12 +28,21 @@ def finite_or_zero(c: Column) -> Column:
     return F.when(c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")), F.lit(0.0)).otherwise(c)
 
 
+def parse_number(c: Column | str) -> Column:
+    """Decimal text to a double after trimming; ``None`` for any other text.
+
+    A plain cast would also take type suffixes (``16d``), hexadecimal and named values.
+    """
+    text = F.trim(_col(c))
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+
+
 def parse_delay(c: Column | str) -> Column:
     """Weather-delay text to minutes: a finite number after trimming, else 0.0.
 
     Empty text, ``NA``, ``NaN``, ``Infinity`` and any other text count as 0.
     """
-    return finite_or_zero(F.trim(_col(c)).try_cast("double"))
+    return finite_or_zero(parse_number(c))
 
 
 def hour_bucket(time_int: Column) -> Column:

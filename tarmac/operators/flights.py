@@ -17,6 +17,7 @@ from tarmac.functions.columns import (
     is_header_line,
     parse_delay,
     parse_int_text,
+    parse_number,
     truncated_units,
 )
 
@@ -183,8 +184,8 @@ def line_status(flights: DataFrame) -> DataFrame:
         .when(parse_int_text("crs_arr_time").isNull(), "no_arrival")
         .otherwise("ok")
     )
-    parsed = F.trim("weather_delay").try_cast("double")
-    delay_parsed = parsed.isNotNull() & ~F.isnan(parsed) & (F.abs(parsed) != float("inf"))
+    parsed = parse_number("weather_delay")
+    delay_parsed = parsed.isNotNull() & (F.abs(parsed) != float("inf"))
     return distinct_lines(flights).select(*LINE_KEY, status.alias("status"), delay_parsed.alias("delay_parsed"))
 
 

@@ -23,8 +23,8 @@ cluster.  Two rule sets exist:
 Every round is a distributed query.  Assignment scans the matrix once, looks
 up the k medoids in a literal map and aggregates per entity; costs stream the
 matrix through the candidate table and aggregate per candidate.  Only the k new
-medoids return to the driver between rounds.  Costs are summed as integer
-micro-units so the election does not depend on summation order.
+medoids return to the driver between rounds.  Costs are summed as decimals, so
+the election does not depend on summation order.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-COST_SCALE = 1_000_000
+# Holds a double's digits down to 1e-18; sums of such values are exact in any order.
+EXACT = "decimal(38,18)"
 RULES = ("standard", "legacy")
 
 MEDOID_SCHEMA = StructType([StructField("pos", IntegerType(), False), StructField("medoid", StringType(), False)])
@@ -46,8 +47,9 @@ def _check_rules(rules: str) -> None:
         raise ValueError(f"rules must be one of {RULES}, not {rules!r}")
 
 
-def _units(distance) -> F.Column:
-    return F.round(distance * F.lit(float(COST_SCALE))).cast("long")
+def exact_sum(distance: F.Column) -> F.Column:
+    """Sum of doubles that is the same for every order of the rows, as a decimal."""
+    return F.sum(distance.cast(EXACT)).cast(EXACT)
 
 
 def medoid_frame(spark: SparkSession, medoids: list[tuple[int, str]]) -> DataFrame:
@@ -147,7 +149,7 @@ def candidates(assignment: DataFrame, medoids, rules: str = "standard") -> DataF
 def candidate_costs(cands: DataFrame, matrix: DataFrame) -> DataFrame:
     """Summed distance of every candidate to the other candidates of its cluster.
 
-    Columns: pos, candidate, cost_units (micro-units, exact), cost.  Edges
+    Columns: pos, candidate, exact_cost (decimal), cost.  Edges
     inside a cluster are found by matching both endpoints of every matrix edge
     to the candidate table on the same position, so no member x member product
     is formed.  The candidate table has one row per entity, so adaptive
@@ -156,11 +158,11 @@ def candidate_costs(cands: DataFrame, matrix: DataFrame) -> DataFrame:
     """
     ca = cands.select(F.col("pos"), F.col("candidate").alias("a"))
     cb = cands.select(F.col("pos"), F.col("candidate").alias("b"))
-    inner = matrix.join(ca, "a").join(cb, ["b", "pos"]).select("pos", "a", "b", _units(F.col("distance")).alias("u"))
-    sides = inner.select("pos", F.explode(F.array("a", "b")).alias("candidate"), "u")
-    zero = cands.select("pos", "candidate", F.lit(0).cast("long").alias("u"))
-    sums = sides.unionByName(zero).groupBy("pos", "candidate").agg(F.sum("u").alias("cost_units"))
-    return sums.withColumn("cost", F.col("cost_units") / F.lit(float(COST_SCALE)))
+    inner = matrix.join(ca, "a").join(cb, ["b", "pos"]).select("pos", "a", "b", "distance")
+    sides = inner.select("pos", F.explode(F.array("a", "b")).alias("candidate"), "distance")
+    zero = cands.select("pos", "candidate", F.lit(0.0).alias("distance"))
+    sums = sides.unionByName(zero).groupBy("pos", "candidate").agg(exact_sum(F.col("distance")).alias("exact_cost"))
+    return sums.withColumn("cost", F.col("exact_cost").cast("double"))
 
 
 def elect(costs: DataFrame, medoids, rules: str = "standard") -> DataFrame:
@@ -176,19 +178,19 @@ def elect(costs: DataFrame, medoids, rules: str = "standard") -> DataFrame:
     incumbent = (F.col("candidate") == F.col("old_medoid")).cast("int")
     if rules == "standard":
         # lowest cost, then the incumbent, then the smallest code
-        key = F.struct(F.col("cost_units"), (1 - incumbent).alias("tie"), F.col("candidate"))
+        key = F.struct(F.col("exact_cost"), (1 - incumbent).alias("tie"), F.col("candidate"))
         agg = F.min(key)
     else:
         # lowest cost, then any non-incumbent, then the largest code
-        key = F.struct((-F.col("cost_units")).alias("neg_cost"), (-incumbent).alias("tie"), F.col("candidate"))
+        key = F.struct((-F.col("exact_cost")).alias("neg_cost"), (-incumbent).alias("tie"), F.col("candidate"))
         agg = F.max(key)
     won = scored.groupBy("pos", "old_medoid").agg(agg.alias("w"), F.count(F.lit(1)).alias("members"))
-    units = F.col("w.cost_units") if rules == "standard" else -F.col("w.neg_cost")
+    cost = F.col("w.exact_cost") if rules == "standard" else -F.col("w.neg_cost")
     out = won.select(
         "pos",
         "old_medoid",
         F.col("w.candidate").alias("medoid"),
-        (units / F.lit(float(COST_SCALE))).alias("cost"),
+        cost.cast("double").alias("cost"),
         "members",
     ).withColumn("changed", F.col("medoid") != F.col("old_medoid"))
     if rules == "legacy":
@@ -225,11 +227,11 @@ def fit(
     seeds: list[tuple[int, str]],
     matrix: DataFrame,
     rules: str = "standard",
-    max_iter: int = 20,
+    max_iter: int | None = 20,
     on_round=None,
     start_round: int = 0,
 ) -> FitResult:
-    """Repeat ``step`` from ``seeds`` until a round changes no medoid or ``max_iter`` rounds ran.
+    """Repeat ``step`` from ``seeds`` until a round changes no medoid or ``max_iter`` rounds ran (``None``: no limit).
 
     ``matrix`` and ``entities`` should be materialized by the caller, since
     every round reads them.  ``on_round(r, medoids, changed)`` is called after
@@ -241,7 +243,7 @@ def fit(
     current = sorted((int(p), str(m)) for p, m in seeds)
     history = [current]
     rounds, converged = start_round, False
-    while rounds < max_iter and current:
+    while current and (max_iter is None or rounds < max_iter):
         result = step(entities, current, matrix, rules).select("pos", "medoid", "changed").collect()
         rounds += 1
         new = sorted((int(r["pos"]), str(r["medoid"])) for r in result)
@@ -260,7 +262,7 @@ def total_cost(assignment: DataFrame) -> DataFrame:
     """Per-cluster size and summed distance of the members to their medoid."""
     return assignment.groupBy("pos", "medoid").agg(
         F.count(F.lit(1)).alias("members"),
-        (F.sum(_units(F.col("distance"))) / F.lit(float(COST_SCALE))).alias("cost"),
+        exact_sum(F.col("distance")).cast("double").alias("cost"),
     )
 
 
@@ -285,10 +287,10 @@ def silhouette(assignment: DataFrame, matrix: DataFrame) -> DataFrame:
         ends.join(member.select(F.col("airport").alias("j"), F.col("pos").alias("cpos")), "j")
         .groupBy("i", "cpos")
         .agg(F.sum("distance").alias("dsum"))
-        .join(F.broadcast(sizes.select(F.col("pos").alias("cpos"), "size")), "cpos")
+        .join(sizes.select(F.col("pos").alias("cpos"), "size"), "cpos")
     )
     own = member.select(F.col("airport").alias("i"), F.col("pos").alias("own_pos"), "medoid").join(
-        F.broadcast(sizes.select(F.col("pos").alias("own_pos"), F.col("size").alias("own_size"))), "own_pos"
+        sizes.select(F.col("pos").alias("own_pos"), F.col("size").alias("own_size")), "own_pos"
     )
     linked = own.join(to_cluster, "i", "left")
     same = F.col("cpos") == F.col("own_pos")

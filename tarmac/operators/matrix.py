@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import canonical_pair
+from tarmac.functions.columns import canonical_pair, parse_number
 
 
 def current_pairs(matrix_lines: DataFrame) -> DataFrame:
@@ -103,3 +103,21 @@ def matrix_summary(matrix: DataFrame) -> DataFrame:
         F.max(F.when(first, F.col("distance"))).alias("max_distance"),
         F.avg(F.when(first, F.col("distance"))).alias("mean_distance"),
     )
+
+
+def pairs_from_text(lines: DataFrame) -> DataFrame:
+    """One distance per unordered pair from numbered text lines ``code,code,distance``.
+
+    ``lines`` has ``source_file``, ``line_no`` and ``line``.  A carriage return
+    that ends a line is dropped and codes are kept as written.  Empty lines and
+    lines without a distance set nothing; of the others the last one wins.
+    """
+    fields = F.split(F.regexp_replace("line", "\r$", ""), ",")
+    typed = lines.select(
+        "source_file",
+        "line_no",
+        F.get(fields, F.lit(0)).alias("a"),
+        F.get(fields, F.lit(1)).alias("b"),
+        parse_number(F.get(fields, F.lit(2))).alias("distance"),
+    )
+    return current_pairs(typed.where(F.col("distance").isNotNull()))

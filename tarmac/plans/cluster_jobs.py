@@ -63,8 +63,8 @@ member_pairs AS (
 ),
 costs AS (
   SELECT a.pos, a.medoid, a.airport AS candidate,
-         coalesce((SELECT sum(CAST(round(m.distance * 1000000) AS BIGINT)) FROM member_pairs m
-                   WHERE m.pos = a.pos AND m.candidate = a.airport), 0) AS cost_units
+         coalesce((SELECT sum(CAST(m.distance AS DECIMAL(38,18))) FROM member_pairs m
+                   WHERE m.pos = a.pos AND m.candidate = a.airport), 0) AS exact_cost
   FROM assigned a
 )"""
 
@@ -72,16 +72,16 @@ MEDOID_ASSIGNMENT_SQL = "WITH" + _STANDARD_ROUND_CTE + """
 SELECT airport, medoid, pos, distance FROM assigned"""
 
 MEDOID_CANDIDATE_COSTS_SQL = "WITH" + _STANDARD_ROUND_CTE + """
-SELECT pos, medoid, candidate, cost_units / 1000000.0 AS cost FROM costs"""
+SELECT pos, medoid, candidate, CAST(exact_cost AS DOUBLE) AS cost FROM costs"""
 
 KMEDOIDS_STEP_STANDARD_SQL = "WITH" + _STANDARD_ROUND_CTE + """,
 ranked AS (
   SELECT c.*, count(*) OVER (PARTITION BY pos) AS members,
-         row_number() OVER (PARTITION BY pos ORDER BY cost_units,
+         row_number() OVER (PARTITION BY pos ORDER BY exact_cost,
                             CASE WHEN candidate = medoid THEN 0 ELSE 1 END, candidate) AS r
   FROM costs c
 )
-SELECT pos, medoid AS old_medoid, candidate AS medoid, cost_units / 1000000.0 AS cost, members,
+SELECT pos, medoid AS old_medoid, candidate AS medoid, CAST(exact_cost AS DOUBLE) AS cost, members,
        candidate <> medoid AS changed
 FROM ranked WHERE r = 1"""
 
@@ -130,7 +130,7 @@ def fit_medoids(
     seeds: list[tuple[int, str]],
     entities: DataFrame,
     rules: str = "standard",
-    max_iter: int = MAX_ROUNDS,
+    max_iter: int | None = MAX_ROUNDS,
     store: str | None = None,
     resume: bool = False,
     materialized: bool = False,
@@ -208,7 +208,7 @@ def kmedoids_step_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kmedoids.step(entities, seeds, matrix, "legacy").select("pos", "old_medoid", "medoid", "cost", "changed")
 
 
-def _write_fit(spark: SparkSession, fitted: Fitted, out: str) -> None:
+def write_fit(spark: SparkSession, fitted: Fitted, out: str) -> None:
     """Final medoids one per line, cluster member lines, and a rounds/converged report."""
     meds = kmedoids.medoid_frame(spark, fitted.result.medoids).coalesce(1).orderBy("pos")
     write_lines(meds, "medoid", f"{out}/medoids", single_file=True)
@@ -228,7 +228,7 @@ def kmedoids_fit_standard(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     out = out_dir or fresh_dir(spark, "kmedoids_fit_standard")
     fitted = _given_fit(spark, tables_dir, store=f"{out}/rounds")
-    _write_fit(spark, fitted, out)
+    write_fit(spark, fitted, out)
     return fitted.assignment
 
 
@@ -259,7 +259,7 @@ def kmedoids_resume_after_stop(spark: SparkSession, tables_dir: str, out_dir: st
     store = f"{out}/rounds"
     _given_fit(spark, tables_dir, store=store, max_iter=stop_after)
     fitted = _given_fit(spark, tables_dir, store=store, resume=True)
-    _write_fit(spark, fitted, f"{out}/final")
+    write_fit(spark, fitted, f"{out}/final")
     return fitted.assignment
 
 
@@ -318,7 +318,7 @@ def flights_to_clusters(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     out = out_dir or fresh_dir(spark, "flights_to_clusters")
     fitted, _ = flight_clusters(spark, tables_dir)
-    _write_fit(spark, fitted, out)
+    write_fit(spark, fitted, out)
     return fitted.assignment
 
 

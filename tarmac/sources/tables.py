@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-AIRPORT_TABLES = ("flight_records", "airports", "code_lists", "cluster_lines", "matrix_lines")
+AIRPORT_TABLES = ("flight_records", "airports", "code_lists", "cluster_lines", "matrix_lines", "matrix_text", "export_lines")
 
 # Column order of a raw flight line, as delivered.
 FLIGHT_COLUMNS = (

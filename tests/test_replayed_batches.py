@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -33,8 +35,8 @@ def test_an_unreadable_log_is_not_taken_for_empty(spark, scratch_dir):
 def test_merged_clusters_count_as_changed(spark):
     """Clusters 1 and 2 both elect C, which was the medoid of cluster 1 alone."""
     costs = spark.createDataFrame(
-        [(1, "C", 1, 1e-6), (1, "X", 5, 5e-6), (2, "C", 1, 1e-6), (2, "B", 4, 4e-6)],
-        "pos int, candidate string, cost_units long, cost double",
+        [(pos, code, Decimal(cost), float(cost)) for pos, code, cost in ((1, "C", 1), (1, "X", 5), (2, "C", 1), (2, "B", 4))],
+        "pos int, candidate string, exact_cost decimal(38,18), cost double",
     )
     elected = kmedoids.elect(costs, [(1, "C"), (2, "B")], "legacy").collect()
     assert [(r["pos"], r["medoid"], r["changed"]) for r in elected] == [(1, "C", True)]
