@@ -113,7 +113,8 @@ class ItemIndex:
         keys, ends = hashes.walk(data, starts)
         item = np.searchsorted(offsets, starts, side="right") - 1
         inside = ends <= offsets[item] + np.array([len(t) for t in texts])[item]
-        self.short = [k for k in range(len(texts)) if k not in set(item[inside].tolist())]
+        hashed = set(item[inside].tolist())
+        self.short = [k for k in range(len(texts)) if k not in hashed]
         self.keys, self.items, self.places, self.filters = [], [], [], []
         for key in keys:
             order = np.argsort(key[inside], kind="stable")

@@ -11,12 +11,19 @@ in turn is rotated to the front and the fingerprints that share it form one
 binary trie.  A trie is joined with itself by walking pairs of nodes down
 together, adding up the bits in which their paths differ and dropping a pair
 as soon as it is over the limit.
+
+Near copies of one text crowd a few tries.  The bits below the shared block of
+a crowded trie are cut into k + 3 parts, of which two fingerprints within the
+limit agree on at least three, so it is split by every choice of three parts.
+With k = 2 that leaves 19 bits free: no group exceeds 2^19 fingerprints,
+however many documents there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +36,10 @@ from tarmac.llm.storage import stored
 
 BITS = 64
 HASH_SEED = 42
-# Fingerprints a task walks at a time; a trie is never cut.
+# Fingerprints a task walks at a time; a group is never cut.
 CHUNK = 200_000
+# Tries with more fingerprints are split.
+CROWDED = 100_000
 
 
 def text_fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -105,11 +114,21 @@ def _spanning_links(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, n
     return members, label[members]
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
+def _split_masks(width: int, max_bits: int) -> list[int]:
+    """Every choice of three of the ``max_bits + 3`` parts below the leading ``width`` bits, as bit masks."""
+    size = (BITS - width) // (max_bits + 3)
+    parts = [((1 << size) - 1) << (BITS - width - (k + 1) * size) for k in range(max_bits + 3)]
+    return [sum(chosen) for chosen in combinations(parts, 3)]
+
+
+def fingerprint_links(prints: DataFrame, max_bits: int = 2, crowded: int = CROWDED) -> DataFrame:
     """Links ``a``, ``b`` between the distinct values of ``prints.fingerprint`` that connect
-    all pairs within ``max_bits`` of each other; pairs connected through others may be left out."""
+    all pairs within ``max_bits`` of each other; pairs connected through others may be left out.
+
+    Tries with more than ``crowded`` fingerprints are split, which changes no component.
+    """
     width = BITS // (max_bits + 1)
-    turned = F.explode(F.sequence(F.lit(0), F.lit(max_bits)))
+    masks = _split_masks(width, max_bits)
     value = F.col("fingerprint")
     shift = F.col("turn") * width
     rotated = F.when(shift == 0, value).otherwise(
@@ -117,14 +136,26 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
             F.call_function("shiftrightunsigned", value, F.lit(BITS) - shift)
         )
     )
-    rows = (
-        prints.select("fingerprint")
-        .distinct()
-        .select("fingerprint", turned.alias("turn"))
+    distinct = stored(prints.select("fingerprint").distinct(), "distinct-fingerprints")
+    tries = (
+        distinct.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(max_bits))).alias("turn"))
         .select(F.col("turn").cast("long"), rotated.alias("value"))
         .withColumn("trie", F.shiftrightunsigned("value", BITS - width))
-        .repartition("turn", "trie")
-        .sortWithinPartitions("turn", "trie")
+    )
+    # Written out, so that the join below knows its size.
+    large = stored(tries.groupBy("turn", "trie").count().filter(F.col("count") > crowded), "crowded-tries")
+    # A lane is a turn with a choice of parts (0: not split); within it every value occurs once.
+    lanes = len(masks) + 1
+    whole = F.array(F.struct(F.lit(0).alias("choice"), F.lit(0).cast("long").alias("part")))
+    split = F.array(
+        *[F.struct(F.lit(k).alias("choice"), F.col("value").bitwiseAND(F.lit(m)).alias("part")) for k, m in enumerate(masks, 1)]
+    )
+    rows = (
+        tries.join(large, ["turn", "trie"], "left")
+        .select("turn", "trie", "value", F.explode(F.when(F.col("count").isNull(), whole).otherwise(split)).alias("group"))
+        .select((F.col("turn") * lanes + F.col("group.choice")).alias("lane"), "trie", "group.part", "value")
+        .repartition("lane", "trie", "part")
+        .sortWithinPartitions("lane", "trie", "part")
     )
 
     def join(turn: int, values: np.ndarray) -> pa.RecordBatch:
@@ -136,19 +167,20 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         return pa.record_batch([pa.array(back[x].view(np.int64)) for x in (a, b)], names=["a", "b"])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []  # rows of (turn, trie, value) whose trie may go on
+        held: list[np.ndarray] = []  # rows of (lane, trie, part, value) whose group may go on
+        size = 0
 
         def flush(table: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for turn in np.unique(table[0]):
-                yield join(int(turn), table[2][table[0] == turn])
+            for lane in np.unique(table[0]):
+                yield join(int(lane) // lanes, table[3][table[0] == lane])
 
         for batch in batches:
-            held.append(np.stack([batch[c].to_numpy() for c in ("turn", "trie", "value")]))
-            if sum(part.shape[1] for part in held) >= CHUNK:
+            held.append(np.stack([batch[c].to_numpy() for c in ("lane", "trie", "part", "value")]))
+            size += batch.num_rows
+            if size >= CHUNK:
                 table = np.concatenate(held, axis=1)
-                last = (table[0] == table[0, -1]) & (table[1] == table[1, -1])
-                cut = int(np.argmax(last))
-                held = [table[:, cut:]]
+                cut = int(np.argmax((table[:3] == table[:3, -1:]).all(axis=0)))
+                held, size = [table[:, cut:]], table.shape[1] - cut
                 if cut:
                     yield from flush(table[:, :cut])
         if held:

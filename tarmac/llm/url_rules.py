@@ -66,7 +66,7 @@ def rule_boundaries(rules: DataFrame) -> DataFrame:
     return open_at.groupBy("at").agg(F.sort_array(F.collect_list("entry"), asc=False).alias("stack"))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", lanes: int = 32) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", lanes: int | None = None) -> DataFrame:
     """One row per row of ``pages`` (``page_id``, ``url``): ``page_id``, ``host``, ``path``, ``rule``, ``verdict``.
 
     ``rule`` is the longest rule (host and path together) that fits, written
@@ -76,8 +76,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", lanes
 
     Only distinct hosts are swept, so a host with very many pages costs no
     more than any other.  ``lanes`` sweeps run side by side, each over its
-    share of the hosts and all rule boundaries.
+    share of the hosts and all rule boundaries; by default as many as the
+    session has shuffle partitions.
     """
+    lanes = lanes or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pages = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     no_stack = F.lit(None).cast("array<struct<length:int,rule:string,prefix:string,verdict:string>>")
     hosts = pages.select("host").distinct().select(
