@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     by grouped aggregation before the joins, so a hub's links are never
     gathered in one task.
     """
-    links = links.select("a", "b").dropna()
+    links = stored(links.select("a", "b").dropna(), "links")
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
     edges = stored(_descending(links), "links")
     state = _state(edges)
