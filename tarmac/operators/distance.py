@@ -164,12 +164,15 @@ def distance_matrix(
     """
     slot_cols, group = list(slot_cols), list(group_cols)
     dom = domain.select(F.col(entity).alias("code")).distinct()
+    # The domain may be derived from raw lines; using one frame for it here and
+    # for the pairs below lets both read the same shuffled result.
     nonzero = (
-        restrict_to_domain(series, domain, entity)
-        .where(F.col(value) != 0)
+        series.where(F.col(value) != 0)
+        .withColumnRenamed(entity, "code")
+        .join(dom, "code", "left_semi")
         .select(
             *slot_cols,
-            F.col(entity).alias("code"),
+            "code",
             F.col(value).alias("x"),
             truncated_units(F.col(value) * F.col(value), digits).alias("fx"),
         )
