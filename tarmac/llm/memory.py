@@ -1,7 +1,24 @@
-"""A bounded memory for results of single words."""
+"""Bounds on what a worker holds: texts split at a time, and results of single words."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+TEXT_AT_ONCE = 1 << 21
+
+
+def in_runs(texts: Sequence, size: int = TEXT_AT_ONCE) -> Iterator[Sequence]:
+    """Consecutive runs of ``texts`` that each end once their lengths add up to ``size``.
+
+    A split text takes many times its own size in memory, so callers split one run after another.
+    """
+    first = held = 0
+    for last, text in enumerate(texts, start=1):
+        held += len(text)
+        if held >= size or last == len(texts):
+            yield texts[first:last]
+            first, held = last, 0
+
 
 class RecentResults(dict):
     """Results by key that forgets what has not been used for long.

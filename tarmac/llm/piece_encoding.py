@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.memory import RecentResults
+from tarmac.llm.memory import RecentResults, in_runs
 
 MARK = "▁"
 # Distinct words a worker remembers (up to twice as many are held), and joints before it starts afresh.
@@ -102,13 +102,14 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian 32-bit piece ids of each text; an empty text has none."""
-        split = [self.units.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        self.words.renew()
-        if len(self.joints) > REMEMBERED_JOINTS:
-            self.joints.clear()
-        self.learn(sorted(self.words.missing_of(set().union(*split))))
-        for units in split:
-            yield b"".join(map(self.words.__getitem__, units))
+        for run in in_runs(texts):
+            split = [self.units.findall(MARK + t.replace(" ", MARK)) if t else [] for t in run]
+            self.words.renew()
+            if len(self.joints) > REMEMBERED_JOINTS:
+                self.joints.clear()
+            self.learn(sorted(self.words.missing_of(set().union(*split))))
+            for units in split:
+                yield b"".join(map(self.words.__getitem__, units))
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids: the exact text that was encoded."""
