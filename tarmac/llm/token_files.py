@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarmac.llm.memory import RecentResults
+from tarmac.llm.memory import RecentResults, in_runs
 
 BLOCK_IDS = 1 << 17
 # Distinct words a worker remembers; up to twice as many are held.
@@ -40,6 +40,8 @@ BLOCK_SCHEMA = (
     "part int, block int, part_start long, bits int, doc_ids array<long>, ends array<long>, payload binary"
 )
 
+# Bytes of text split at a time.
+TEXT_AT_ONCE = 1 << 23
 _WORDS_AT_ONCE = 1000
 # Signs that form tokens of their own after letters.
 _SIGNS = ".,;:!?|#$%&*"
@@ -121,13 +123,14 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each UTF-8 text."""
-        split = [text.split() for text in texts]
-        self.known.renew()
-        missing = self.known.missing_of(set().union(*split))
-        if missing:
-            self._learn(missing)
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        for run in in_runs(texts, TEXT_AT_ONCE):
+            split = [text.split() for text in run]
+            self.known.renew()
+            missing = self.known.missing_of(set().union(*split))
+            if missing:
+                self._learn(missing)
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words))
 
 
 _encoders: dict[str, WordEncoder] = {}
