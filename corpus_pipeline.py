@@ -20,22 +20,40 @@ from tarmac.llm.storage import stored
 from tarmac.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` written out with a number ``_row`` that no other row has.
+
+    Ids can be missing or repeated, so stages join their decisions by this number.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """Numbered documents as an operator's input, with the row number for an id."""
+    return rows.withColumn("doc_id", F.col("_row"))
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    kept = judge_documents(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = numbered(docs)
+    kept = judge_documents(by_row(rows)).filter("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of every group of near duplicates, the document with the smallest id."""
-    firsts = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    """Of every group of near duplicates, one row: the smallest id, or a row without id if there is no other."""
+    rows = numbered(docs)
+    groups = near_duplicates(by_row(rows)).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    firsts = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(firsts.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without long passages that occur elsewhere; those with nothing left are dropped."""
-    cut = remove_repeated_text(docs).filter("n_removed > 0")
-    joined = docs.join(cut.select("doc_id", F.col("kept_text").alias("_kept")), "doc_id", "left")
+    rows = numbered(docs)
+    cut = remove_repeated_text(by_row(rows)).filter("n_removed > 0")
+    joined = rows.join(cut.select(F.col("doc_id").alias("_row"), F.col("kept_text").alias("_kept")), "_row", "left")
     text = F.coalesce("_kept", "text")
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     columns = [changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns]
@@ -44,8 +62,9 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_benchmark_items(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = numbered(docs)
+    leaks = find_benchmark_items(by_row(rows), read_table(spark, tables_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
