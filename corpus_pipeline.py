@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.decontamination import find_benchmark_items
 from tarmac.llm.jobs import tokenizer_file
 from tarmac.llm.near_duplicates import near_duplicates
-from tarmac.llm.piece_encoding import encode_documents
+from tarmac.llm.piece_encoding import encode_and_decode
 from tarmac.llm.quality_rules import judge_documents
 from tarmac.llm.repeated_text import remove_repeated_text
 from tarmac.llm.storage import stored
@@ -68,8 +68,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The remaining documents as SentencePiece ids."""
-    return encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
+    """The remaining documents as SentencePiece ids, with the digest of the text they decode to."""
+    return encode_and_decode(docs, tokenizer_file("piece_bpe_32k.model"))
 
 
 STAGES = [

@@ -78,9 +78,9 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document as SentencePiece ids."""
+    """Every document as SentencePiece ids, with the digest of the text they decode to."""
     docs = read_table(spark, tables_dir, "documents")
-    return piece_encoding.encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
+    return piece_encoding.encode_and_decode(docs, tokenizer_file("piece_bpe_32k.model"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

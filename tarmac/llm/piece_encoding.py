@@ -18,11 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.memory import RecentResults, in_runs
+from tarmac.llm.storage import stored
 
 MARK = "▁"
 # Distinct words a worker remembers (up to twice as many are held), and joints before it starts afresh.
@@ -40,8 +42,9 @@ class PieceEncoder:
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.order = {model.id_to_piece(i): -model.get_score(i) for i in plain}
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in every if model.is_byte(i)}
-        self.octets = {i: bytes([b]) for b, i in self.byte_ids.items()}
-        self.octets |= {i: piece.replace(MARK, " ").encode() for piece, i in self.ids.items()}
+        octets = {i: bytes([b]) for b, i in self.byte_ids.items()}
+        octets |= {i: piece.replace(MARK, " ").encode() for piece, i in self.ids.items()}
+        self.octets = pa.array([octets.get(i) for i in every], pa.binary())
         if len(self.byte_ids) != 256 or any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.ids):
             raise ValueError("the model must fall back to bytes and keep the word mark at the start of pieces")
         self.longest = max(map(len, self.ids))
@@ -111,9 +114,13 @@ class PieceEncoder:
             for units in split:
                 yield b"".join(map(self.words.__getitem__, units))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of piece ids: the exact text that was encoded."""
-        return b"".join(map(self.octets.__getitem__, ids))[1:].decode()
+    def decode(self, pieces: pa.ListArray) -> pa.Array:
+        """The texts of lists of piece ids: the exact texts that were encoded; a null list gives an empty text."""
+        octets = self.octets.take(pieces.values)
+        if octets.null_count:
+            raise ValueError("ids of control pieces stand for no text")
+        joined = pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, octets), b"")
+        return pc.utf8_slice_codeunits(joined.cast(pa.string()), 1)
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -146,13 +153,24 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     return rows.mapInArrow(encode, "doc_id long, pieces array<int>, n_pieces long")
 
 
-def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id`` and ``text`` from the output of ``encode_documents``; null pieces give an empty text."""
+def decode_documents(encoded: DataFrame, model_path: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns in ``keep`` and ``text`` from the output of ``encode_documents``.
+
+    Null pieces give an empty text.
+    """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model_path)
         for batch in batches:
-            texts = [encoder.decode(ids or []) for ids in batch["pieces"].to_pylist()]
-            yield pa.record_batch([batch["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "text"])
+            texts = encoder.decode(batch["pieces"])
+            yield pa.record_batch([*(batch[c] for c in ("doc_id", *keep)), texts], names=["doc_id", *keep, "text"])
+
+    rows = encoded.select("doc_id", *{"pieces": None, **dict.fromkeys(keep)})
+    return rows.mapInArrow(decode, rows.select("doc_id", *keep).schema.add("text", "string"))
+
 
-    return encoded.select("doc_id", "pieces").mapInArrow(decode, "doc_id long, text string")
+def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
+    """The columns of ``encode_documents`` and ``text_sha256``, the digest of the text decoded from the stored pieces."""
+    encoded = stored(encode_documents(docs, model_path), "encoded-documents")
+    decoded = decode_documents(encoded, model_path, keep=("pieces", "n_pieces"))
+    return decoded.select("doc_id", "pieces", "n_pieces", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
