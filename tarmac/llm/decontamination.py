@@ -9,47 +9,61 @@ few positions of the embedding gives a hash that survives edits elsewhere.
 Items are hashed from each of their words on, documents from every word, with
 the same walks.  A shared hash puts an item-sized window of the document next
 to the item, and the exact edit distance of the two decides.
+
+One walk misses many items with edits in every word.  So independent walks are
+added until they find the target share of edited copies of the shortest items,
+whose edits are as many as allowed and spread evenly: the hardest case.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# With shorter walks, chance hits outnumber true ones; with longer ones, fewer fit into short items.
 STEPS = 40
-SAMPLED = 16  # two 8-byte words
-REPETITIONS = 3
+SAMPLED = 16
+SAMPLES_PER_WALK = 3
+TARGET_RECALL = 0.99
+TRIAL_COPIES = 300
+MOST_WALKS = 64
 MAX_EDIT_SHARE = 0.2
 ITEMS_PER_PASS = 20_000
 _FILTER_BITS = 20
 _PAIRS_AT_ONCE = 64
+_STARTS_AT_ONCE = 8192
 
 
 class EditHashes:
-    """Bit-sampled hashes of CGK walks, several per starting position."""
+    """Bit-sampled hashes of one CGK walk."""
 
-    def __init__(self, seed: int = 0) -> None:
+    def __init__(self, seed: int) -> None:
         random = np.random.default_rng(seed)
         # For every step, whether each character moves the walk on, as a byte translation table.
         self.moves = [row.tobytes() for row in random.integers(0, 2, (STEPS, 256), dtype=np.uint8)]
-        self.samples = [np.sort(random.choice(STEPS, SAMPLED, replace=False)) for _ in range(REPETITIONS)]
+        # A hash adds up its sampled characters times 40-bit weights, which is exact in doubles.
+        self.weights = np.zeros((SAMPLES_PER_WALK, STEPS))
+        for row in self.weights:
+            row[random.choice(STEPS, SAMPLED, replace=False)] = random.integers(1, 1 << 40, SAMPLED)
 
-    def walk(self, data: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """One hash array per repetition, and where each walk ended; ``data`` ends in ``STEPS`` filler bytes."""
+    def walk(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A row of hashes per sample, and where each walk ended; ``data`` ends in ``STEPS`` filler bytes."""
         at = starts.astype(np.int64)
-        letters = np.empty((STEPS, len(at)), np.uint8)
-        for step, moves in enumerate(self.moves):
-            np.take(data, at, out=letters[step], mode="clip")
-            at += np.frombuffer(letters[step].tobytes().translate(moves), np.uint8)
-        hashes = []
-        for sample in self.samples:
-            halves = np.ascontiguousarray(letters[sample].T).view(np.uint64)
-            mixed = (halves[:, 0] * np.uint64(0x9E3779B97F4A7C15) + halves[:, 1]) * np.uint64(0xC2B2AE3D27D4EB4F)
-            hashes.append(mixed)
+        hashes = np.empty((SAMPLES_PER_WALK, len(at)), np.uint64)
+        for first in range(0, len(at), _STARTS_AT_ONCE):
+            part = at[first : first + _STARTS_AT_ONCE]
+            letters = np.empty((STEPS, len(part)), np.uint8)
+            for step, moves in enumerate(self.moves):
+                np.take(data, part, out=letters[step], mode="clip")
+                part += np.frombuffer(letters[step].tobytes().translate(moves), np.uint8)
+            hashes[:, first : first + len(part)] = self.weights @ letters
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
         return hashes, at
 
 
@@ -107,23 +121,26 @@ def fewest_edits(items: list[bytes], texts: list[bytes], limits: list[int], band
 class ItemIndex:
     """Hashes of a set of items, to be looked up from documents."""
 
-    def __init__(self, ids: list[int], texts: list[bytes], hashes: EditHashes) -> None:
+    def __init__(self, ids: list[int], texts: list[bytes], hashes: list[EditHashes]) -> None:
         self.ids, self.texts, self.hashes = ids, texts, hashes
         data, offsets, starts = _with_filler(texts)
-        keys, ends = hashes.walk(data, starts)
         item = np.searchsorted(offsets, starts, side="right") - 1
-        inside = ends <= offsets[item] + np.array([len(t) for t in texts])[item]
-        hashed = set(item[inside].tolist())
-        self.short = [k for k in range(len(texts)) if k not in hashed]
+        item_ends = offsets[item] + np.array([len(t) for t in texts])[item]
+        hashed: set[int] = set()
         self.keys, self.items, self.places, self.filters = [], [], [], []
-        for key in keys:
-            order = np.argsort(key[inside], kind="stable")
-            self.keys.append(key[inside][order])
-            self.items.append(item[inside][order])
-            self.places.append((starts - offsets[item])[inside][order])
-            present = np.zeros(1 << _FILTER_BITS, bool)
-            present[_slots(key[inside])] = True
-            self.filters.append(present)
+        for one in hashes:
+            keys, ends = one.walk(data, starts)
+            inside = ends <= item_ends
+            hashed.update(item[inside].tolist())
+            for key in keys:
+                order = np.argsort(key[inside], kind="stable")
+                self.keys.append(key[inside][order])
+                self.items.append(item[inside][order])
+                self.places.append((starts - offsets[item])[inside][order])
+                present = np.zeros(1 << _FILTER_BITS, bool)
+                present[_slots(key[inside])] = True
+                self.filters.append(present)
+        self.short = [k for k in range(len(texts)) if k not in hashed]
 
     def find(self, texts: list[bytes], max_share: float) -> Iterator[tuple[int, int, int]]:
         """Position of the text, position of the item and edit distance, for every item found."""
@@ -131,11 +148,13 @@ class ItemIndex:
             for t, text in enumerate(texts):
                 if b" " + self.texts[k] + b" " in b" " + text + b" ":
                     yield t, k, 0
-        if not self.items or not len(self.items[0]) or not any(texts):
+        if len(self.short) == len(self.texts) or not any(texts):
             return
         data, offsets, starts = _with_filler(texts)
         places = set()
-        for r, key in enumerate(self.hashes.walk(data, starts)[0]):
+        for r, key in enumerate(key for one in self.hashes for key in one.walk(data, starts)[0]):
+            if not len(self.keys[r]):
+                continue
             likely = np.flatnonzero(self.filters[r].take(_slots(key)))
             first = np.searchsorted(self.keys[r], key[likely], side="left")
             last = np.searchsorted(self.keys[r], key[likely], side="right")
@@ -169,6 +188,36 @@ class ItemIndex:
         yield from ((t, k, edits) for (t, k), edits in best.items())
 
 
+def edited_copy(text: bytes, share: float, pick: random.Random) -> bytes:
+    """``text`` with ``share`` of its length in edits of one kind, at equal distances."""
+    edits = int(share * len(text))
+    if not edits:
+        return text
+    shift, kind = pick.randrange(max(1, len(text) // edits)), pick.choice(("replace", "replace", "insert", "delete"))
+    places = {k * len(text) // edits + shift for k in range(edits)}
+    copy = bytearray()
+    for at, letter in enumerate(text):
+        if at in places and kind != "delete":
+            copy += b"x" if letter != ord("x") else b"y"
+        if at not in places or kind == "insert":
+            copy.append(letter)
+    return bytes(copy)
+
+
+def walks_needed(texts: list[bytes], max_share: float, target: float = TARGET_RECALL) -> int:
+    """How many walks find ``target`` of the edited copies of ``texts``, at most ``MOST_WALKS``."""
+    pick = random.Random(0)
+    missed = [(t, edited_copy(t, max_share, pick)) for t in islice(cycle(texts), TRIAL_COPIES)]
+    allowed = (1 - target) * len(missed)
+    for walks in range(1, MOST_WALKS + 1):
+        index = ItemIndex([], [t for t, _ in missed], [EditHashes(walks - 1)]) if missed else None
+        found = {t for t, k, _ in index.find([c for _, c in missed], max_share) if t == k} if index else set()
+        missed = [pair for k, pair in enumerate(missed) if k not in found]
+        if len(missed) <= allowed:
+            return walks
+    return MOST_WALKS
+
+
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, max_edit_share: float = MAX_EDIT_SHARE, items_per_pass: int = ITEMS_PER_PASS
 ) -> DataFrame:
@@ -181,12 +230,18 @@ def find_benchmark_items(
     between word ends.  Null and empty texts match nothing; repeated rows are
     reported one by one, and other columns are ignored.
 
+    The number of walks follows from ``TARGET_RECALL`` for the shortest items
+    that hold a whole walk (``STEPS`` bytes); exact copies are always found.
+
     Items are held in memory by every task, ``items_per_pass`` of them at a
     time; a larger benchmark takes more passes over the documents.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary")).dropna()
     passes = max(1, -(-items.count() // items_per_pass))
+    shortest = items.filter(F.length("text") >= STEPS).orderBy(F.length("text"), "item_id").limit(TRIAL_COPIES).collect()
+    trial = [plain for r in shortest if len(plain := plain_text(bytes(r["text"]))) >= STEPS]
+    walks = walks_needed(trial, max_edit_share)
     found = None
     for part in range(passes):
         chosen = [
@@ -194,14 +249,15 @@ def find_benchmark_items(
             for r in items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).toLocalIterator()
             if (plain := plain_text(bytes(r["text"])))
         ]
-        matches = rows.mapInArrow(_matcher(chosen, max_edit_share), "doc_id long, item_id long, edits long")
+        matches = rows.mapInArrow(_matcher(chosen, max_edit_share, walks), "doc_id long, item_id long, edits long")
         found = matches if found is None else found.union(matches)
     return found
 
 
-def _matcher(chosen: list[tuple[int, bytes]], max_edit_share: float):
+def _matcher(chosen: list[tuple[int, bytes]], max_edit_share: float, walks: int):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex([i for i, _ in chosen], [t for _, t in chosen], EditHashes()) if chosen else None
+        hashes = [EditHashes(seed) for seed in range(walks)]
+        index = ItemIndex([i for i, _ in chosen], [t for _, t in chosen], hashes) if chosen else None
         for batch in batches:
             doc_ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
             found: list[tuple] = []
