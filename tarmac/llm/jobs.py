@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import (
     decontamination,
+    forced_cuts,
     license_scan,
     near_duplicates,
     pairwise_quality,
+    phrase_stripes,
     piece_encoding,
     quality_rules,
     repeated_text,
@@ -96,3 +98,21 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens of every document, with digests of their ids and of the text they decode to."""
+    docs = read_table(spark, tables_dir, "documents")
+    tokens = forced_cuts.encode_and_decode(docs, tokenizer_file("word_bpe_49k.json"))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return tokens.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language of the documents."""
+    return phrase_stripes.collocations(read_table(spark, tables_dir, "documents"))
