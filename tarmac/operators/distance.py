@@ -192,10 +192,23 @@ def distance_matrix(
         .agg(F.sum("delta").alias("correction"))
     )
 
+    return matrix_from_sums(norms, correction, dom, group, digits)
+
+
+def matrix_from_sums(
+    norms: DataFrame, corrections: DataFrame, domain: DataFrame, group_cols: Sequence[str] = (), digits: int = 0
+) -> DataFrame:
+    """Distances from the sums behind them: ``sqrt(norm(a) + norm(b) + correction(a, b))``.
+
+    ``norms`` (``code``, ``norm``) has the codes with a non-zero value,
+    ``corrections`` (``a``, ``b``, ``correction``) the pairs whose correction is
+    not zero, and ``domain`` (``code``) all codes, each once.
+    """
+    group = list(group_cols)
     # Every entity with a non-zero value meets every other domain code; a pair
     # of two such entities is kept once, from its smaller code.
     active = norms.select(*group, F.col("code").alias("p"), F.col("norm").alias("norm_p"))
-    others = dom.select(F.col("code").alias("q"))
+    others = domain.select(F.col("code").alias("q"))
     pq = active.join(others, F.col("p") != F.col("q")).join(
         norms.select(*group, F.col("code").alias("q"), F.col("norm").alias("norm_q")), [*group, "q"], "left"
     )
@@ -206,7 +219,7 @@ def distance_matrix(
         F.greatest("p", "q").alias("b"),
         (F.col("norm_p") + F.coalesce(F.col("norm_q"), F.lit(0))).alias("base"),
     )
-    joined = pairs.join(correction, [*group, "a", "b"], "left")
+    joined = pairs.join(corrections, [*group, "a", "b"], "left")
     units = F.col("base") + F.coalesce(F.col("correction"), F.lit(0))
     return joined.select(*group, "a", "b", _distance_from_units(units, digits).alias("distance"))
 

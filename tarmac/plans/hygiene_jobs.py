@@ -11,7 +11,8 @@ from tarmac.operators.flights import LINE_KEY
 from tarmac.plans import inputs
 from tarmac.plans.series_jobs import SERIES_CTE
 from tarmac.session import fresh_dir
-from tarmac.streaming.logs import BATCH, append_batch, read_log
+from tarmac.sources.tables import FLIGHT_RECORDS_DDL
+from tarmac.streaming.logs import BATCH, append_batch, before, read_log
 
 _HEADER_SQL = "(coalesce(lower(origin) = 'origin', false) OR coalesce(lower(dest) = 'dest', false))"
 
@@ -167,12 +168,11 @@ def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 def merge_load_into(spark: SparkSession, table_dir: str, load: DataFrame, load_id: int) -> None:
     """Merge one load into the current-flight table at ``table_dir``.
 
-    The table is an append-only log tagged with the load id; only lines
-    newer than the version the table already holds for their flight are
-    appended, so merging a load twice adds nothing the second time.
+    Only lines newer than the version that earlier loads left for their flight
+    are written.  A load that is merged again takes the place of its first
+    attempt, whatever that held.
     """
-    schema = load.schema
-    log = read_log(spark, table_dir, schema).drop(BATCH)
+    log = before(read_log(spark, table_dir, load.schema), load_id).drop(BATCH)
     incoming = flights.current_versions(load)
     # Only the flights of this load are looked up in the table.
     held = flights.current_versions(log.join(incoming.select("flight_id"), "flight_id", "left_semi"))
@@ -183,7 +183,8 @@ def merge_load_into(spark: SparkSession, table_dir: str, load: DataFrame, load_i
 
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-flight table: one row per flight, its latest merged version."""
-    return flights.current_versions(spark.read.parquet(table_dir).drop(BATCH))
+    schema = spark.createDataFrame([], FLIGHT_RECORDS_DDL).schema
+    return flights.current_versions(read_log(spark, table_dir, schema).drop(BATCH))
 
 
 def flight_records_current(
@@ -191,20 +192,18 @@ def flight_records_current(
 ) -> DataFrame:
     """Current table of flights: one row per flight_id, its latest delivered line, all columns.
 
-    The source files are merged into the table in load order, ``merges``
-    loads of consecutive files; each merge upserts by flight_id, so the
-    table after the last merge holds the latest version of every flight.
-    The file list is read on the driver: one name per loaded file.
+    The lines are merged into the table in the order of their load times, in
+    ``merges`` loads of about equal size; each merge upserts by flight_id, so
+    the table after the last merge holds the latest version of every flight.
     """
     out = out_dir or fresh_dir(spark, "flight_records_current")
     lines = inputs.flight_records(spark, tables_dir).where(F.col("flight_id").isNotNull())
-    files = [
-        r["source_file"]
-        for r in lines.groupBy("source_file").agg(F.max("ingested_at").alias("t")).orderBy("t", "source_file").collect()
-    ]
-    size = max(1, -(-len(files) // max(1, merges)))
-    for load_id, start in enumerate(range(0, len(files), size)):
-        load = lines.where(F.col("source_file").isin(files[start : start + size]))
+    shares = [k / merges for k in range(1, merges)]
+    cuts = lines.agg(F.percentile_approx(F.unix_micros("ingested_at"), shares)).first()[0] if shares else None
+    bounds = [None, *[F.timestamp_micros(F.lit(cut)) for cut in sorted(set(cuts or []))], None]
+    for load_id, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        load = lines if low is None else lines.where(F.col("ingested_at") > low)
+        load = load if high is None else load.where(F.col("ingested_at") <= high)
         merge_load_into(spark, f"{out}/current", load, load_id)
     return read_current_table(spark, f"{out}/current")
 

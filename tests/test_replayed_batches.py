@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from decimal import Decimal
 
 import pytest
@@ -9,8 +10,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tarmac.operators import kmedoids
-from tarmac.streaming.logs import append_batch, read_log
+from conftest import flight_lines, rows_of
+
+from tarmac.operators import distance, flights, kmedoids
+from tarmac.plans.hygiene_jobs import merge_load_into, read_current_table
+from tarmac.streaming import jobs, logs
+from tarmac.streaming.logs import append_batch, before, latest, latest_rows, read_log, write_snapshot
 
 SCHEMA = StructType([StructField("x", LongType())])
 
@@ -25,6 +30,93 @@ def test_last_attempt_of_a_batch_counts(spark, scratch_dir):
     assert rows == [(0, 0), (0, 1), (0, 2), (1, 5), (1, 6), (1, 7)]
 
 
+def test_snapshot_stands_in_for_older_batches(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/log"
+    schema = StructType([StructField("k", LongType()), StructField("x", LongType())])
+
+    def write(batch_id: int, *rows: tuple[int, int]) -> None:
+        append_batch(spark.createDataFrame(rows, schema), path, batch_id)
+
+    def state() -> list[tuple]:
+        return rows_of(latest(read_log(spark, path, schema), ["k"]), "k", "x")
+
+    def newest_per_key(log):
+        return latest_rows(log, ["k"])
+
+    write(0, (1, 10), (2, 20))
+    write(1, (2, 21), (3, 30))
+    write(2, (1, 12))
+    expected = [(1, 12), (2, 21), (3, 30)]
+    assert state() == expected
+
+    # The first snapshot breaks off before it is marked complete: it is never read.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(type(spark), "range", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            write_snapshot(spark, path, schema, 1, newest_per_key)
+    assert state() == expected
+    assert read_log(spark, path, schema).count() == 5
+
+    write_snapshot(spark, path, schema, 1, newest_per_key)
+    assert state() == expected
+    assert read_log(spark, path, schema).count() == 4  # three keys and the later batch
+    assert not any("batch_id=0" in f for f in read_log(spark, path, schema).inputFiles())
+    write(2, (1, 13), (4, 40))  # batch 2 is executed again and sees the past before it
+    assert state() == [(1, 13), (2, 21), (3, 30), (4, 40)]
+    assert rows_of(before(read_log(spark, path, schema), 2), "k", "x") == [(1, 10), (2, 21), (3, 30)]
+    write_snapshot(spark, path, schema, 2, newest_per_key)
+    assert state() == [(1, 13), (2, 21), (3, 30), (4, 40)]
+    assert logs.snapshot_is_due(20) and not logs.snapshot_is_due(0) and not logs.snapshot_is_due(21)
+
+
+def _flight(flight_id: int, minutes: str, hour: int = 9, origin: str = "BOS", dest: str = "JFK", day: int = 1) -> dict:
+    """A made-up flight line."""
+    return {
+        "line_no": flight_id, "flight_id": flight_id, "ingested_at": datetime.datetime(2008, 1, 3 + day), "year": 2008, "month": 1,
+        "day_of_month": day, "origin": origin, "dest": dest, "crs_dep_time": f"{hour}00", "crs_arr_time": f"{hour}30",
+        "weather_delay": minutes,
+    }
+
+
+def test_a_retried_load_replaces_its_first_attempt(spark, scratch_dir):
+    table = f"{scratch_dir}/current"
+    rows = [_flight(k, "5.00") for k in range(1, 9)]
+    merge_load_into(spark, table, flight_lines(spark, rows[:4]), 0)  # breaks off half way
+    merge_load_into(spark, table, flight_lines(spark, rows), 0)
+    assert rows_of(read_current_table(spark, table), "flight_id") == [(k,) for k in range(1, 9)]
+    restated = flight_lines(spark, [{**_flight(2, "7.00", day=2), "source_file": "made_up_rev01.csv"}])
+    merge_load_into(spark, table, restated, 1)
+    merge_load_into(spark, table, restated, 1)
+    current = read_current_table(spark, table)
+    assert current.columns == flight_lines(spark, rows).columns
+    assert [r["weather_delay"] for r in current.orderBy("flight_id").collect()] == ["5.00", "7.00"] + ["5.00"] * 6
+
+
+def test_matrix_refresh_writes_only_what_a_load_changes(spark, scratch_dir):
+    codes = ["AAA", "BBB", "CCC", "DDD", "EEE", "FFF"]
+    loads = [
+        [_flight(k, f"{10 + 7 * k}.50", 9 + k % 3, codes[k % 6], codes[(k + 1) % 6]) for k in range(1, 25)],
+        [_flight(30, "90.25", 9, "AAA", "BBB")],  # one slot
+        [_flight(31, "0.00", 20, "AAA", "GGG")],  # an hour without delay, and an airport that was not known
+        [_flight(32, "-90.25", 22, "CCC", "CCC"), _flight(33, "90.25", 22, "CCC", "CCC")],  # delays that cancel out
+    ]
+    written, lines = [], None
+    for batch_id, load in enumerate(loads):
+        frame = flight_lines(spark, load)
+        lines = frame if lines is None else lines.unionByName(frame)
+        if batch_id == 2:
+            for name, (schema, keys) in jobs.MATRIX_STATE.items():
+                write_snapshot(spark, f"{scratch_dir}/{name}", schema, 1, lambda log, keys=keys: logs.summed(log, keys))
+        jobs.refresh_matrix(spark, frame, batch_id, scratch_dir)
+        full = distance.distance_matrix(flights.hourly_delay(flights.delay_events(lines)), flights.airport_list(lines))
+        assert rows_of(jobs.read_refreshed_matrix(spark, scratch_dir), "a", "b", "distance") == rows_of(full, "a", "b", "distance")
+        pairs = read_log(spark, f"{scratch_dir}/pairs", jobs.PAIRS_SCHEMA).where(f"batch_id = {batch_id}")
+        written.append({(r["a"], r["b"]) for r in pairs.collect()})
+    assert len(written[0]) > 10
+    assert written[1] and all({"AAA", "BBB"} & set(pair) for pair in written[1])
+    assert written[2:] == [set(), set()]
+
+
 def test_an_unreadable_log_is_not_taken_for_empty(spark, scratch_dir):
     path = f"{scratch_dir}/empty"
     spark.createDataFrame([("no parquet",)], "v string").write.text(path)
