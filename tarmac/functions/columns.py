@@ -82,3 +82,50 @@ def truncated_units(term: Column, digits: int = 0) -> Column:
     snapped = F.round(scaled)
     near = F.abs(scaled - snapped) <= F.greatest(F.lit(1.0), F.abs(scaled)) * F.lit(SNAP_TOLERANCE)
     return F.when(near, snapped).otherwise(F.floor(scaled)).cast("long")
+
+
+def mean_parts(total: Column, events: Column) -> Column:
+    """What a mean was made of, for ``truncated_square``: its sum in hundredths (null if that is no whole number) and its events."""
+    hundredths = F.round(total * 100)
+    whole = (F.abs(total * 100 - hundredths) < 1e-6) & (F.abs(total) < 1e12)
+    return F.struct(F.when(whole, hundredths).cast("long").alias("hundredths"), events.alias("events"))
+
+
+def truncated_square(
+    x: Column, y: Column | None = None, digits: int = 0, x_parts: Column | None = None, y_parts: Column | None = None
+) -> Column:
+    """``floor((x - y)**2 * 10**digits)`` as a long, for means ``x`` and ``y`` of at most a few thousand delays.
+
+    The difference of two such means is a fraction, so its square is a whole
+    number only if the difference is: that is decided on the difference, where
+    a rounding error can't be taken for a real fraction.  Of the other squares,
+    those closer to a whole number than doubles can tell are compared with it in
+    whole-number arithmetic, from ``x_parts`` and ``y_parts``: structs of
+    ``hundredths`` (the sum behind the mean, times 100) and ``events``.  Where
+    they are null or not given, doubles decide.
+    """
+    other = F.lit(0.0) if y is None else y
+    difference = x - other
+    # Rounding errors of the means and of their difference stay below this.
+    error = (F.abs(x) + F.abs(other)) * F.lit(2.0**-50)
+    root = float(10 ** (digits // 2))
+    steps = difference * F.lit(root)
+    whole = F.round(steps)
+    scaled = difference * difference * F.lit(float(10**digits))
+    near = F.round(scaled)
+    unsure = F.abs(scaled - near) <= F.lit(float(10**digits)) * error * (F.abs(difference) * 2 + error) + scaled * F.lit(2.0**-50)
+    decided = F.floor(scaled)
+    if x_parts is not None:
+        big = "decimal(38,0)"
+        a, n = x_parts["hundredths"].cast(big), x_parts["events"].cast(big)
+        top, bottom = a, n
+        if y_parts is not None:
+            b, m = y_parts["hundredths"].cast(big), y_parts["events"].cast(big)
+            top, bottom = F.try_subtract(F.try_multiply(a, m), F.try_multiply(b, n)), F.try_multiply(n, m)
+        squares = F.try_multiply(F.try_multiply(top, top), F.lit(10**digits).cast(big))
+        least = F.try_multiply(F.try_multiply(bottom, bottom), F.try_multiply(near.try_cast(big), F.lit(10_000).cast(big)))
+        exact = F.when(squares >= least, near).when(squares < least, near - 1)
+        decided = F.when(unsure, F.coalesce(exact, decided)).otherwise(decided)
+    return (
+        F.when(F.abs(steps - whole) <= error * F.lit(root), whole * whole * F.lit(float(10 ** (digits % 2)))).otherwise(decided).cast("long")
+    )

@@ -30,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import truncated_units
+from tarmac.functions.columns import truncated_square, truncated_units
 
 HOUR_SLOT = ("year", "month", "day", "hour")
 
@@ -159,13 +159,16 @@ def distance_matrix(
     computed from per-entity norms plus the co-non-zero slots only.  With
     ``group_cols`` (a subset of the slot columns, such as the year) one
     matrix is computed per group, over the same domain.  ``slot_blocks``
-    splits crowded slots in the self join (see ``co_nonzero_pairs``).
+    splits crowded slots in the self join (see ``co_nonzero_pairs``).  With a
+    column ``parts`` in the series (see ``truncated_square``) terms are
+    truncated by exact arithmetic.
     Columns: group columns, a, b, distance.
     """
     slot_cols, group = list(slot_cols), list(group_cols)
     dom = domain.select(F.col(entity).alias("code")).distinct()
     # The domain may be derived from raw lines; using one frame for it here and
     # for the pairs below lets both read the same shuffled result.
+    parts = ["parts"] if "parts" in series.columns else []
     nonzero = (
         series.where(F.col(value) != 0)
         .withColumnRenamed(entity, "code")
@@ -174,19 +177,21 @@ def distance_matrix(
             *slot_cols,
             "code",
             F.col(value).alias("x"),
-            truncated_units(F.col(value) * F.col(value), digits).alias("fx"),
+            *parts,
+            truncated_square(F.col(value), digits=digits, x_parts=F.col("parts") if parts else None).alias("fx"),
         )
     )
     norms = nonzero.groupBy(*group, "code").agg(F.sum("fx").alias("norm"))
 
-    diff = F.col("l.x") - F.col("r.x")
+    both = [F.col(f"{side}.parts") for side in ("l", "r")] if parts else []
+    apart = truncated_square(F.col("l.x"), F.col("r.x"), digits, *both)
     correction = (
         co_nonzero_pairs(nonzero, slot_cols, "code", slot_blocks)
         .select(
             *group,
             F.col("l.code").alias("a"),
             F.col("r.code").alias("b"),
-            (truncated_units(diff * diff, digits) - F.col("l.fx") - F.col("r.fx")).alias("delta"),
+            (apart - F.col("l.fx") - F.col("r.fx")).alias("delta"),
         )
         .groupBy(*group, "a", "b")
         .agg(F.sum("delta").alias("correction"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import (
     hour_bucket,
     is_header_line,
+    mean_parts,
     parse_delay,
     parse_int_text,
     parse_number,
@@ -87,9 +88,14 @@ def delay_events(flights: DataFrame) -> DataFrame:
     )
 
 
-def hourly_delay(events: DataFrame) -> DataFrame:
-    """Mean delay per airport and hour slot: ``(year, month, day, hour, airport, mean_delay)``."""
-    return events.groupBy(*SLOT, "airport").agg(F.avg("delay").alias("mean_delay"))
+def hourly_delay(events: DataFrame, with_parts: bool = False) -> DataFrame:
+    """Mean delay per airport and hour slot: ``(year, month, day, hour, airport, mean_delay)``.
+
+    ``with_parts`` adds ``parts``, the sum and the number of events behind each
+    mean, from which the distance matrix truncates its terms exactly.
+    """
+    parts = [mean_parts(F.sum("delay"), F.count("delay")).alias("parts")] if with_parts else []
+    return events.groupBy(*SLOT, "airport").agg(F.avg("delay").alias("mean_delay"), *parts)
 
 
 def hourly_delay_from_flights(flights: DataFrame) -> DataFrame:

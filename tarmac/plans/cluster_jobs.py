@@ -333,7 +333,7 @@ def cluster_stability_by_year(spark: SparkSession, tables_dir: str, list_name: s
     value per calendar year.
     """
     records = inputs.flight_records(spark, tables_dir)
-    series = flights.hourly_delay(flights.delay_events(records))
+    series = flights.hourly_delay(flights.delay_events(records), with_parts=True)
     domain = materialize(flights.airport_list(records))
     yearly = materialize(distance.distance_matrix_by(series, domain, "year"))
     seeds = inputs.seed_list(spark, tables_dir, list_name)

@@ -204,7 +204,7 @@ def distance_matrix_from_terms(spark: SparkSession, tables_dir: str, out_dir: st
 def flight_matrix(spark: SparkSession, tables_dir: str, digits: int = 0) -> DataFrame:
     """The delay-distance matrix of the airport list, straight from the flight lines."""
     records = inputs.flight_records(spark, tables_dir)
-    series = flights.hourly_delay(flights.delay_events(records))
+    series = flights.hourly_delay(flights.delay_events(records), with_parts=True)
     return distance.distance_matrix(series, flights.airport_list(records), digits=digits)
 
 
@@ -240,7 +240,7 @@ def yearly_distance_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs are formed per year among the domain codes.
     """
     records = inputs.flight_records(spark, tables_dir)
-    series = flights.hourly_delay(flights.delay_events(records))
+    series = flights.hourly_delay(flights.delay_events(records), with_parts=True)
     domain = flights.airport_list(records)
     return distance.distance_matrix_by(series, domain, "year")
 

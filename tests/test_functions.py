@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import math
+import random
+from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import (
     canonical_pair,
     hour_bucket,
     is_header_line,
+    mean_parts,
     parse_delay,
     parse_int_text,
     strip_line_breaks,
+    truncated_square,
     truncated_units,
 )
 
@@ -65,3 +70,38 @@ def test_truncated_units_snaps_near_integers_only(spark):
     got6 = [r[0] for r in df.select(truncated_units(F.col("x"), 6)).collect()]
     assert got6 == [562500, 6250000, 156250000, 999999, 9000000, 9000000, 2250000]
     assert math.isclose(near_nine, 9.0)
+
+
+def _near_roots(k: int, most: int) -> list[tuple[int, int]]:
+    """Fractions ``p / q`` whose squares come closest to ``k``, by continued fractions."""
+    found, (p0, p), (q0, q), m, d, a = [], (0, 1), (1, 0), 0, 1, math.isqrt(k)
+    while True:
+        p0, p, q0, q = p, a * p + p0, q, a * q + q0
+        if q > most:
+            return found
+        found.append((p, q))
+        m = d * a - m
+        d = (k - m * m) // d
+        a = (math.isqrt(k) + m) // d
+
+
+@pytest.mark.parametrize("digits", [0, 3, 6])
+def test_truncated_square_equals_fractions(spark, digits):
+    """Means of up to 900 delays, among them pairs whose squared difference just misses a whole number."""
+    pick = random.Random(7)
+
+    def mean() -> tuple[int, int]:
+        n = pick.randint(1, 900)
+        return pick.choice((0, pick.randint(0, 6000 * n), 100 * n * pick.randint(0, 90), 25 * pick.randint(0, 9 * n))), n
+
+    rows = [(*mean(), *mean()) for _ in range(5000)]
+    for k in (2, 3, 5, 7, 11, 1999, 3601, 9999):
+        rows += [(100 * p + 700 * q, q, 700, 1) for p, q in _near_roots(k, 3000)]
+    means = spark.createDataFrame(rows, "a long, n long, b long, m long").selectExpr("*", "a / 100d s", "b / 100d t")
+    columns = means.selectExpr("*", "s / n x", "t / m y").withColumns(
+        {"p": mean_parts(F.col("s"), F.col("n")), "q": mean_parts(F.col("t"), F.col("m"))}
+    )
+    square = truncated_square(F.col("x"), F.col("y"), digits, F.col("p"), F.col("q"))
+    for row in columns.select("a", "n", "b", "m", square.alias("found")).collect():
+        exact = Fraction(row["a"], 100 * row["n"]) - Fraction(row["b"], 100 * row["m"])
+        assert row["found"] == math.floor(exact * exact * 10**digits), row
