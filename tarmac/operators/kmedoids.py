@@ -20,17 +20,23 @@ cluster.  Two rule sets exist:
     other code wins.  A medoid nobody joined disappears, and a code elected by
     two clusters is kept at the lower position.  These rules can cycle.
 
-Every round is a distributed query.  Assignment scans the matrix once, looks
-up the k medoids in a literal map and aggregates per entity; costs stream the
-matrix through the candidate table and aggregate per candidate.  Only the k new
-medoids return to the driver between rounds.  Costs are summed as decimals, so
-the election does not depend on summation order.
+Every round is a distributed query.  Assignment joins the matrix with the table
+of medoids and aggregates per entity; costs stream the matrix through the
+candidate table and aggregate per candidate.  Only the new medoids return to the
+driver between rounds, as a table whose size the planner knows, so the plan
+stays the same for any number of them.  Costs are summed as decimals, so the
+election does not depend on summation order.
+
+Several fits can run in the same rounds.  Medoids and entities then have a
+column ``start`` that names the fit, and so has the matrix if every fit has its
+own; results come with it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -39,6 +45,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 EXACT = "decimal(38,18)"
 RULES = ("standard", "legacy")
 
+# Names the fit a row belongs to, where several run together.
+START = "start"
 MEDOID_SCHEMA = StructType([StructField("pos", IntegerType(), False), StructField("medoid", StringType(), False)])
 
 
@@ -53,8 +61,10 @@ def exact_sum(distance: F.Column) -> F.Column:
 
 
 def medoid_frame(spark: SparkSession, medoids: list[tuple[int, str]]) -> DataFrame:
-    """A medoid table from ``(pos, code)`` pairs held by the driver (k rows)."""
-    return spark.createDataFrame([(int(p), str(m)) for p, m in medoids], MEDOID_SCHEMA)
+    """A medoid table from ``(pos, code)`` pairs held by the driver (k rows), as local data of known size."""
+    positions, codes = [int(p) for p, _ in medoids], [str(m) for _, m in medoids]
+    table = pa.table({"pos": pa.array(positions, pa.int32()), "medoid": pa.array(codes, pa.string())})
+    return spark.createDataFrame(table, MEDOID_SCHEMA)
 
 
 def entity_frame(matrix: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
@@ -65,20 +75,13 @@ def entity_frame(matrix: DataFrame, seeds: DataFrame | None = None) -> DataFrame
     return ends.distinct()
 
 
-def _medoid_list(medoids) -> list[tuple[int, str]]:
-    """The k medoids on the driver, as ``(pos, code)``.
-
-    Accepts a medoid table with one row per seed or such a list already held.
-    """
-    if isinstance(medoids, list):
-        return sorted((int(p), str(m)) for p, m in medoids)
-    rows = medoids.select("pos", "medoid").collect()
-    return sorted((int(r["pos"]), str(r["medoid"])) for r in rows)
+def _medoid_table(spark: SparkSession, medoids) -> DataFrame:
+    return medoid_frame(spark, medoids) if isinstance(medoids, list) else medoids
 
 
-def _literal_map(pairs) -> F.Column:
-    flat = [F.lit(x) for kv in pairs for x in kv]
-    return F.create_map(*flat) if flat else F.create_map()
+def _start(df: DataFrame) -> list[str]:
+    """The column that names the fit, if ``df`` has it."""
+    return [START] if START in df.columns else []
 
 
 def directed_edges(matrix: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def directed_edges(matrix: DataFrame) -> DataFrame:
         F.struct(F.col("a").alias("entity"), F.col("b").alias("other"), F.col("distance")),
         F.struct(F.col("b").alias("entity"), F.col("a").alias("other"), F.col("distance")),
     )
-    return matrix.select(F.inline(both))
+    return matrix.select(*_start(matrix), F.inline(both))
 
 
 def assign(entities: DataFrame, medoids, matrix: DataFrame, rules: str = "standard") -> DataFrame:
@@ -96,40 +99,43 @@ def assign(entities: DataFrame, medoids, matrix: DataFrame, rules: str = "standa
     Distances to medoids come from the edges touching a medoid; a medoid with
     no edge to the entity is at distance 0.  Ties go to the highest position.
     Under ``standard`` a medoid is assigned to itself at distance 0; under
-    ``legacy`` an entity never picks itself.
-
-    The k medoids travel inside the plan as literal maps, so finding the
-    edges that touch a medoid is a map lookup in the scan of the matrix, and
-    the whole assignment is one aggregation per entity.
+    ``legacy`` an entity never picks itself.  ``medoids`` is a medoid table or
+    a list of ``(pos, code)``.
     """
     _check_rules(rules)
-    meds = _medoid_list(medoids)
-    pos_of = _literal_map((m, p) for p, m in meds)
-    code_of = _literal_map(meds)
-    all_pos = F.array(*[F.lit(p) for p, _ in meds]).cast("array<int>")
-
-    edge_rows = directed_edges(matrix).select(
-        F.col("entity").alias("airport"), pos_of[F.col("other")].alias("pos"), F.col("distance")
-    ).where(F.col("pos").isNotNull())
-    plain = entities.select("airport", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("double").alias("distance"))
-    per_entity = edge_rows.unionByName(plain).groupBy("airport").agg(
+    medoids = _medoid_table(entities.sparkSession, medoids)
+    start = _start(medoids)
+    none = F.lit(None)
+    linked = directed_edges(matrix).join(medoids.withColumnRenamed("medoid", "other"), [*_start(matrix), "other"])
+    rows = (
+        linked.select(*start, F.col("entity").alias("airport"), "pos", "distance", none.cast("int").alias("own"))
+        .unionByName(entities.select(*start, "airport"), allowMissingColumns=True)
+        .unionByName(medoids.select(*start, F.col("medoid").alias("airport"), F.col("pos").alias("own")), allowMissingColumns=True)
+    )
+    per_entity = rows.groupBy(*start, "airport").agg(
         # smallest distance first, then the highest position
-        F.min(F.when(F.col("pos").isNotNull(), F.struct(F.col("distance"), (-F.col("pos")).alias("neg_pos")))).alias("best"),
+        F.min(F.when(F.col("pos").isNotNull(), F.struct("distance", (-F.col("pos")).alias("neg_pos")))).alias("best"),
         F.collect_set("pos").alias("linked"),
+        F.max("own").alias("own"),
+        F.count_if(F.col("own").isNull()).alias("rows"),
     )
-    own_pos = pos_of[F.col("airport")]
-    unlinked = F.array_except(all_pos, F.col("linked"))
+    # One row per fit with all its positions; entities without an edge to one of them are at distance 0.
+    positions = medoids.groupBy(*start).agg(F.collect_list("pos").alias("all"))
+    per_entity = per_entity.where("rows > 0")
+    placed = per_entity.join(positions, start) if start else per_entity.crossJoin(positions)
+    own = F.col("own")
+    unlinked = F.array_except("all", "linked")
     if rules == "legacy":
-        unlinked = F.array_except(unlinked, F.array(F.coalesce(own_pos, F.lit(-1))))
+        unlinked = F.array_except(unlinked, F.array(F.coalesce(own, F.lit(-1))))
     zero_pick = F.array_max(unlinked)
     zero_best = F.when(zero_pick.isNotNull(), F.struct(F.lit(0.0).alias("distance"), (-zero_pick).alias("neg_pos")))
     best = F.least(F.col("best"), zero_best)
     if rules == "standard":
-        own = F.struct(F.lit(0.0).alias("distance"), (-own_pos).alias("neg_pos"))
-        best = F.when(own_pos.isNotNull(), own).otherwise(best)
-    picked = per_entity.select("airport", best.alias("pick")).where(F.col("pick").isNotNull())
-    pos = (-F.col("pick.neg_pos")).cast("int")
-    return picked.select("airport", pos.alias("pos"), code_of[pos].alias("medoid"), F.col("pick.distance").alias("distance"))
+        best = F.when(own.isNotNull(), F.struct(F.lit(0.0).alias("distance"), (-own).alias("neg_pos"))).otherwise(best)
+    picked = placed.select(*start, "airport", best.alias("pick")).where(F.col("pick").isNotNull())
+    pos = (-F.col("pick.neg_pos")).cast("int").alias("pos")
+    chosen = picked.select(*start, "airport", pos, F.col("pick.distance").alias("distance"))
+    return chosen.join(medoids, [*start, "pos"]).select(*start, "airport", "pos", "medoid", "distance")
 
 
 def candidates(assignment: DataFrame, medoids, rules: str = "standard") -> DataFrame:
@@ -138,11 +144,12 @@ def candidates(assignment: DataFrame, medoids, rules: str = "standard") -> DataF
     Under ``legacy`` only clusters that received an entity have candidates.
     """
     _check_rules(rules)
-    members = assignment.select("pos", F.col("airport").alias("candidate"))
+    cluster = [*_start(assignment), "pos"]
+    members = assignment.select(*cluster, F.col("airport").alias("candidate"))
     if rules == "standard":
         return members
-    code_of = _literal_map(_medoid_list(medoids))
-    incumbents = members.select("pos").distinct().select("pos", code_of[F.col("pos")].alias("candidate"))
+    medoids = _medoid_table(assignment.sparkSession, medoids)
+    incumbents = members.select(*cluster).distinct().join(medoids.withColumnRenamed("medoid", "candidate"), cluster)
     return members.unionByName(incumbents).distinct()
 
 
@@ -156,12 +163,13 @@ def candidate_costs(cands: DataFrame, matrix: DataFrame) -> DataFrame:
     execution broadcasts it and the matrix is streamed without a shuffle;
     missing pairs add 0 and a lone candidate costs 0.
     """
-    ca = cands.select(F.col("pos"), F.col("candidate").alias("a"))
-    cb = cands.select(F.col("pos"), F.col("candidate").alias("b"))
-    inner = matrix.join(ca, "a").join(cb, ["b", "pos"]).select("pos", "a", "b", "distance")
-    sides = inner.select("pos", F.explode(F.array("a", "b")).alias("candidate"), "distance")
-    zero = cands.select("pos", "candidate", F.lit(0.0).alias("distance"))
-    sums = sides.unionByName(zero).groupBy("pos", "candidate").agg(exact_sum(F.col("distance")).alias("exact_cost"))
+    cluster = [*_start(cands), "pos"]
+    ca = cands.select(*cluster, F.col("candidate").alias("a"))
+    cb = cands.select(*cluster, F.col("candidate").alias("b"))
+    inner = matrix.join(ca, [*_start(matrix), "a"]).join(cb, ["b", *cluster])
+    sides = inner.select(*cluster, F.explode(F.array("a", "b")).alias("candidate"), "distance")
+    zero = cands.select(*cluster, "candidate", F.lit(0.0).alias("distance"))
+    sums = sides.unionByName(zero).groupBy(*cluster, "candidate").agg(exact_sum(F.col("distance")).alias("exact_cost"))
     return sums.withColumn("cost", F.col("exact_cost").cast("double"))
 
 
@@ -173,8 +181,9 @@ def elect(costs: DataFrame, medoids, rules: str = "standard") -> DataFrame:
     single task.
     """
     _check_rules(rules)
-    old_of = _literal_map(_medoid_list(medoids))
-    scored = costs.withColumn("old_medoid", old_of[F.col("pos")])
+    start = _start(costs)
+    medoids = _medoid_table(costs.sparkSession, medoids)
+    scored = costs.join(medoids.withColumnRenamed("medoid", "old_medoid"), [*start, "pos"])
     incumbent = (F.col("candidate") == F.col("old_medoid")).cast("int")
     if rules == "standard":
         # lowest cost, then the incumbent, then the smallest code
@@ -184,9 +193,10 @@ def elect(costs: DataFrame, medoids, rules: str = "standard") -> DataFrame:
         # lowest cost, then any non-incumbent, then the largest code
         key = F.struct((-F.col("exact_cost")).alias("neg_cost"), (-incumbent).alias("tie"), F.col("candidate"))
         agg = F.max(key)
-    won = scored.groupBy("pos", "old_medoid").agg(agg.alias("w"), F.count(F.lit(1)).alias("members"))
+    won = scored.groupBy(*start, "pos", "old_medoid").agg(agg.alias("w"), F.count(F.lit(1)).alias("members"))
     cost = F.col("w.exact_cost") if rules == "standard" else -F.col("w.neg_cost")
     out = won.select(
+        *start,
         "pos",
         "old_medoid",
         F.col("w.candidate").alias("medoid"),
@@ -195,9 +205,9 @@ def elect(costs: DataFrame, medoids, rules: str = "standard") -> DataFrame:
     ).withColumn("changed", F.col("medoid") != F.col("old_medoid"))
     if rules == "legacy":
         # Clusters that elect the same code merge; the merged one changed if any of them did.
-        merged = out.groupBy("medoid").agg(F.min("pos").alias("pos"), F.max("changed").alias("changed"))
-        out = out.drop("changed").join(merged, ["medoid", "pos"])
-    return out.select("pos", "old_medoid", "medoid", "cost", "members", "changed")
+        merged = out.groupBy(*start, "medoid").agg(F.min("pos").alias("pos"), F.max("changed").alias("changed"))
+        out = out.drop("changed").join(merged, [*start, "medoid", "pos"])
+    return out.select(*start, "pos", "old_medoid", "medoid", "cost", "members", "changed")
 
 
 def step(entities: DataFrame, medoids, matrix: DataFrame, rules: str = "standard") -> DataFrame:
@@ -205,7 +215,7 @@ def step(entities: DataFrame, medoids, matrix: DataFrame, rules: str = "standard
 
     ``medoids`` is a medoid table or a list of ``(pos, code)``.
     """
-    medoids = _medoid_list(medoids)
+    medoids = _medoid_table(entities.sparkSession, medoids)
     assignment = assign(entities, medoids, matrix, rules)
     costs = candidate_costs(candidates(assignment, medoids, rules), matrix)
     return elect(costs, medoids, rules)
@@ -258,9 +268,51 @@ def fit(
     return FitResult(current, rounds, converged, history)
 
 
+def fit_together(
+    spark: SparkSession,
+    entities: DataFrame,
+    seeds: dict[str, list[tuple[int, str]]],
+    matrix: DataFrame,
+    rules: str = "standard",
+    max_iter: int = 20,
+) -> dict[str, FitResult]:
+    """One fit per entry of ``seeds``, all in the same rounds; each equals ``fit`` from its seeds.
+
+    ``entities`` has the columns ``start`` (a key of ``seeds``) and ``airport``.
+    ``matrix`` serves all fits, or has a column ``start`` too.  A fit that has
+    converged takes no part in later rounds.
+    """
+    current = {start: sorted((int(p), str(m)) for p, m in meds) for start, meds in seeds.items()}
+    results = {start: FitResult(meds, 0, False, [meds]) for start, meds in current.items()}
+    running = {start for start, meds in current.items() if meds}
+    for _ in range(max_iter):
+        if not running:
+            break
+        medoids = start_frame(spark, {start: results[start].medoids for start in running})
+        rows = step(entities.where(F.col(START).isin(*running)), medoids, matrix, rules).collect()
+        for start in list(running):
+            mine = [r for r in rows if r[START] == start]
+            result = results[start]
+            result.medoids = sorted((int(r["pos"]), str(r["medoid"])) for r in mine)
+            result.history.append(result.medoids)
+            result.rounds += 1
+            result.converged = not any(r["changed"] for r in mine)
+            if result.converged or not result.medoids:
+                running.remove(start)
+    return results
+
+
+def start_frame(spark: SparkSession, medoids: dict[str, list[tuple[int, str]]]) -> DataFrame:
+    """The medoids of several fits in one table: ``(start, pos, medoid)``."""
+    rows = [(start, int(p), str(m)) for start, meds in medoids.items() for p, m in meds]
+    starts, positions, codes = zip(*rows) if rows else ((), (), ())
+    table = pa.table({START: pa.array(starts, pa.string()), "pos": pa.array(positions, pa.int32()), "medoid": pa.array(codes, pa.string())})
+    return spark.createDataFrame(table, StructType([StructField(START, StringType(), False), *MEDOID_SCHEMA.fields]))
+
+
 def total_cost(assignment: DataFrame) -> DataFrame:
     """Per-cluster size and summed distance of the members to their medoid."""
-    return assignment.groupBy("pos", "medoid").agg(
+    return assignment.groupBy(*_start(assignment), "pos", "medoid").agg(
         F.count(F.lit(1)).alias("members"),
         exact_sum(F.col("distance")).cast("double").alias("cost"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from tarmac.operators import classify, distance, flights, kmedoids
-from tarmac.operators.kmedoids import FitResult
+from tarmac.operators.kmedoids import START, FitResult
 from tarmac.plans import inputs
 from tarmac.plans.hygiene_jobs import MATRIX_PAIRS_CTE
 from tarmac.plans.matrix_jobs import flight_matrix
@@ -270,18 +270,17 @@ def kmedoids_total_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmedoids_seed_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Standard fits for seeds_k4, seeds_k8 and seeds_k12, compared by total cost.
-
-    The matrix is materialized once and shared by the three fits.
-    """
+    """Standard fits for seeds_k4, seeds_k8 and seeds_k12, run in the same rounds and compared by total cost."""
     matrix = materialize(inputs.given_matrix(spark, tables_dir))
-    rows = []
-    for name in inputs.SEED_LISTS:
-        seeds = inputs.seed_list(spark, tables_dir, name)
-        entities = kmedoids.entity_frame(matrix, kmedoids.medoid_frame(spark, seeds))
-        fitted = fit_medoids(spark, matrix, seeds, entities, materialized=True)
-        cost = kmedoids.total_cost(fitted.assignment).agg(F.sum("cost")).collect()[0][0]
-        rows.append((name, len(seeds), fitted.result.rounds, fitted.result.converged, float(cost or 0.0)))
+    seeds = {name: inputs.seed_list(spark, tables_dir, name) for name in inputs.SEED_LISTS}
+    starts = kmedoids.start_frame(spark, seeds)
+    in_matrix = kmedoids.entity_frame(matrix).crossJoin(starts.select(START).distinct())
+    entities = materialize(in_matrix.unionByName(starts.select(START, F.col("medoid").alias("airport"))).distinct())
+    results = kmedoids.fit_together(spark, entities, seeds, matrix, max_iter=MAX_ROUNDS)
+    final = kmedoids.start_frame(spark, {name: result.medoids for name, result in results.items()})
+    costs = kmedoids.total_cost(kmedoids.assign(entities, final, matrix)).groupBy(START).agg(F.sum("cost").alias("cost"))
+    total = {r[START]: r["cost"] for r in costs.collect()}
+    rows = [(name, len(seeds[name]), r.rounds, r.converged, float(total.get(name) or 0.0)) for name, r in results.items()]
     return spark.createDataFrame(rows, "list_name string, k int, rounds int, converged boolean, total_cost double")
 
 
@@ -325,35 +324,34 @@ def flights_to_clusters(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def cluster_stability_by_year(spark: SparkSession, tables_dir: str, list_name: str = "seeds_k4") -> DataFrame:
     """Standard k-medoids on every year's delay matrix from the same seeds, compared year to year.
 
-    The matrix of all years is built in one grouped plan and materialized;
-    each year's fit reads its slice.  One row per year: rounds, converged,
+    The matrices of all years are built in one grouped plan, and all years are
+    fitted in the same rounds.  One row per year: rounds, converged,
     total_cost (summed member-to-medoid distance) and same_medoid_share, the
     share of airports assigned to the same medoid as in the previous year
-    (null for the first year).  The year list is read on the driver: one
-    value per calendar year.
+    (null for the first year).
     """
     records = inputs.flight_records(spark, tables_dir)
     series = flights.hourly_delay(flights.delay_events(records), with_parts=True)
     domain = materialize(flights.airport_list(records))
-    yearly = materialize(distance.distance_matrix_by(series, domain, "year"))
+    yearly = distance.distance_matrix_by(series, domain, "year")
+    yearly = materialize(yearly.select(F.col("year").cast("string").alias(START), "a", "b", "distance"))
     seeds = inputs.seed_list(spark, tables_dir, list_name)
-    entities = materialize(
-        domain.unionByName(kmedoids.medoid_frame(spark, seeds).select(F.col("medoid").alias("airport"))).distinct()
-    )
-    years = sorted(int(r["year"]) for r in yearly.select("year").distinct().collect())
-    rows, previous = [], None
-    for year in years:
-        fitted = fit_medoids(spark, yearly.where(F.col("year") == year).drop("year"), seeds, entities)
-        assignment = materialize(fitted.assignment)
-        cost = kmedoids.total_cost(assignment).agg(F.sum("cost")).collect()[0][0]
-        share = None
-        if previous is not None:
-            same = assignment.alias("x").join(previous.alias("y"), "airport").agg(
-                F.avg((F.col("x.medoid") == F.col("y.medoid")).cast("double"))
-            )
-            share = same.collect()[0][0]
-        rows.append((year, fitted.result.rounds, fitted.result.converged, float(cost or 0.0), share))
-        previous = assignment
-    return spark.createDataFrame(
-        rows, "year int, rounds int, converged boolean, total_cost double, same_medoid_share double"
+    years = sorted((r[START] for r in yearly.select(START).distinct().collect()), key=int)
+    starts = kmedoids.start_frame(spark, {year: seeds for year in years})
+    codes = domain.unionByName(starts.select(F.col("medoid").alias("airport"))).distinct()
+    entities = materialize(codes.crossJoin(starts.select(START).distinct()))
+    results = kmedoids.fit_together(spark, entities, {year: seeds for year in years}, yearly, max_iter=MAX_ROUNDS)
+    final = kmedoids.start_frame(spark, {year: result.medoids for year, result in results.items()})
+    assignment = materialize(kmedoids.assign(entities, final, yearly))
+    costs = kmedoids.total_cost(assignment).groupBy(START).agg(F.sum("cost").alias("total_cost"))
+    earlier = spark.createDataFrame(list(zip(years[1:], years)), f"{START} string, earlier string")
+    previous = assignment.select(F.col(START).alias("earlier"), "airport", F.col("medoid").alias("medoid_before"))
+    same = F.avg((F.col("medoid") == F.col("medoid_before")).cast("double")).alias("same_medoid_share")
+    shares = assignment.join(earlier, START).join(previous, ["earlier", "airport"]).groupBy(START).agg(same)
+    rounds = [(year, result.rounds, result.converged) for year, result in results.items()]
+    return (
+        spark.createDataFrame(rounds, f"{START} string, rounds int, converged boolean")
+        .join(costs, START, "left")
+        .join(shares, START, "left")
+        .select(F.col(START).cast("int").alias("year"), "rounds", "converged", F.coalesce("total_cost", F.lit(0.0)).alias("total_cost"), "same_medoid_share")
     )

@@ -192,3 +192,36 @@ def test_silhouette_matches_brute_force(spark):
     assert got.keys() == want.keys()
     for c in codes:
         assert got[c] == pytest.approx(want[c], abs=1e-12), c
+
+
+@pytest.mark.parametrize("rules", ["standard", "legacy"])
+def test_fits_in_the_same_rounds_equal_single_fits(spark, rules):
+    """Made-up sparse matrices, one for all fits or one each; the starts need different numbers of rounds."""
+    pick = random.Random(11)
+    codes = [f"C{k:02d}" for k in range(14)]
+    pairs = [(a, b) for a in codes for b in codes if a < b]
+    edges = [(s, a, b, float(pick.randint(1, 40))) for s in ("x", "y", "z") for a, b in pairs if pick.random() < 0.9]
+    own = spark.createDataFrame(edges, "start string, a string, b string, distance double")
+    seeds = {"x": [(1, "C00"), (2, "C01")], "y": [(1, "C05"), (2, "C06"), (3, "OUT")], "z": [(4, "C13")]}
+    entities = spark.createDataFrame([(s, c) for s in seeds for c in [*codes, "OUT"]], "start string, airport string")
+    shared = own.where("start = 'x'").drop("start")
+    for matrix in (own, shared):
+        together = kmedoids.fit_together(spark, entities, seeds, matrix, rules, max_iter=6)
+        for start, medoids in seeds.items():
+            mine = matrix.where(f"start = '{start}'").drop("start") if matrix is own else matrix
+            alone = kmedoids.fit(spark, entities.where(f"start = '{start}'").drop("start"), medoids, mine, rules, 6)
+            assert together[start] == alone
+
+
+def test_thousands_of_medoids_leave_the_plan_as_it_is(spark):
+    codes = [f"M{k:04d}" for k in range(3000)]
+    matrix = spark.createDataFrame([("E1", c, 5.0) for c in codes[1:]], "a string, b string, distance double")
+    entities = spark.createDataFrame([("E1",), ("M0007",)], "airport string")
+
+    def assigned(count: int):
+        return kmedoids.assign(entities, list(enumerate(codes[:count], start=1)), matrix)
+
+    found = {r["airport"]: (r["medoid"], r["distance"]) for r in assigned(3000).collect()}
+    assert found["E1"] == ("M0000", 0.0) and found["M0007"] == ("M0007", 0.0)
+    plans = [assigned(n)._jdf.queryExecution().optimizedPlan().toString() for n in (2, 3000)]
+    assert len(plans[1].splitlines()) == len(plans[0].splitlines())
