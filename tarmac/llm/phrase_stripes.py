@@ -37,7 +37,9 @@ MIN_COUNT = 30
 SUBSUMED_PERCENT = 80
 TOP = 2000
 # Bytes of text counted at a time; every such chunk gives one stripe per prefix and part.
-TEXT_AT_ONCE = 1 << 23
+TEXT_AT_ONCE = 1 << 24
+# Stripes a merging task unpacks at a time.
+ROWS_AT_ONCE = 1000
 # Parts of the stripe that counts all words, and the occurrences of a prefix from which on its stripe is divided.
 WORD_PARTS = 256
 OCCURRENCES_PER_PART = 1 << 21
@@ -153,18 +155,22 @@ def _merged(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.Re
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 
     for batch in batches:
-        followers, counts = batch["followers"], batch["counts"]
-        keys = zip(*(batch[c].to_pylist() for c in ("lang", "prefix", "part")))
-        for row, following in enumerate(keys):
-            if following != key:
-                if key:
-                    rows.append(finished())
-                key, stripe = following, {}
-            for word, count in zip(followers[row].values.to_pylist(), counts[row].values.to_pylist()):
-                stripe[word] = stripe.get(word, 0) + count
-            if len(rows) >= 10_000:
-                yield table()
-                rows = []
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(first, ROWS_AT_ONCE)
+            words, counts = part["followers"].flatten().to_pylist(), part["counts"].flatten().to_pylist()
+            ends = np.cumsum(pc.list_value_length(part["counts"]).to_numpy()).tolist()
+            keys = zip(*(part[c].to_pylist() for c in ("lang", "prefix", "part")))
+            for following, start, end in zip(keys, [0, *ends], ends):
+                if following != key:
+                    if key:
+                        rows.append(finished())
+                    key, stripe = following, dict(zip(words[start:end], counts[start:end]))
+                    continue
+                for word, count in zip(words[start:end], counts[start:end]):
+                    stripe[word] = stripe.get(word, 0) + count
+        if len(rows) >= 10_000:
+            yield table()
+            rows = []
     if key:
         rows.append(finished())
         yield table()
