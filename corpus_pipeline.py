@@ -7,6 +7,8 @@ the next stage's documents.  All but the last keep the columns of the input.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,51 +22,62 @@ from tarmac.llm.storage import stored
 from tarmac.sources.tables import read_table
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` written out with a number ``_row`` that no other row has.
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` written out with a number that no other row has, and the name of its column, which ``docs`` does not use.
 
     Ids can be missing or repeated, so stages join their decisions by this number.
     """
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    taken = {c.lower() for c in docs.columns}
+    row = next(name for n in count() if (name := f"row_{n}") not in taken)
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
 
 
-def by_row(rows: DataFrame) -> DataFrame:
-    """Numbered documents as an operator's input, with the row number for an id."""
-    return rows.withColumn("doc_id", F.col("_row"))
+def by_row(rows: DataFrame, row: str, *columns: str) -> DataFrame:
+    """The texts and given columns of numbered documents as an operator's input, with the row number for an id."""
+    return rows.select(F.col(row).alias("doc_id"), "text", *columns)
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    rows = numbered(docs)
-    kept = judge_documents(by_row(rows)).filter("kept").select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    """Documents that pass the quality rules.
+
+    Null and empty texts do not pass.  Repeated rows are judged one by one,
+    and other columns are kept as they are.
+    """
+    rows, row = numbered(docs)
+    kept = judge_documents(by_row(rows, row, "lang")).filter("kept").select(F.col("doc_id").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of every group of near duplicates, one row: the smallest id, or a row without id if there is no other."""
-    rows = numbered(docs)
-    groups = near_duplicates(by_row(rows)).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    firsts = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(firsts.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    """Of every group of near duplicates, one row: the smallest id, or a row without id if there is no other.
+
+    Repeated rows and texts without words form groups like any others.
+    """
+    rows, row = numbered(docs)
+    groups = near_duplicates(by_row(rows, row)).select(F.col("doc_id").alias(row), "component_id")
+    ids = rows.select(row, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row).alias("order"))
+    firsts = groups.join(ids, row).groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(firsts.select(f"first.{row}"), row, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without long passages that occur elsewhere; those with nothing left are dropped."""
-    rows = numbered(docs)
-    cut = remove_repeated_text(by_row(rows)).filter("n_removed > 0")
-    joined = rows.join(cut.select(F.col("doc_id").alias("_row"), F.col("kept_text").alias("_kept")), "_row", "left")
-    text = F.coalesce("_kept", "text")
+    """Documents without long passages that occur elsewhere; those with nothing left are dropped.
+
+    Null and empty texts are kept as they are, and repeated rows count as copies of each other.
+    """
+    rows, row = numbered(docs)
+    cut = remove_repeated_text(by_row(rows, row)).filter("n_removed > 0").select(F.col("doc_id").alias(row), "kept_text")
+    joined = rows.select(row, F.struct(*docs.columns).alias("doc")).join(cut, row, "left").filter("kept_text IS NULL OR kept_text <> ''")
+    text = F.coalesce("kept_text", "doc.text")
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    columns = [changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns]
-    return joined.filter("_kept IS NULL OR _kept <> ''").select(*columns)
+    return joined.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    rows = numbered(docs)
-    leaks = find_benchmark_items(by_row(rows), read_table(spark, tables_dir, "benchmark"))
-    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item; null and empty texts hold none."""
+    rows, row = numbered(docs)
+    leaks = find_benchmark_items(by_row(rows, row), read_table(spark, tables_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
