@@ -66,25 +66,36 @@ def zero_filled_series(
     """Every slot present in ``series`` times every domain entity, 0.0 where the entity has no row.
 
     The output has one row per slot and domain entity by definition.  Each
-    slot's domain values are first gathered into one map (at most one entry
-    per domain entity), so only the series moves in the shuffle; the slot x
-    domain product is then formed where the slot's map lives, against the
-    domain list, which adaptive execution broadcasts when it is small.
+    slot's domain values are first gathered into one list (at most one entry
+    per domain entity), so only the series moves in the shuffle.  The list is
+    then completed, where it lies, by the codes it lacks.
     """
     slot_cols = list(slot_cols)
     dom = domain.select(entity).distinct()
-    inside = restrict_to_domain(series, dom, entity)
+    filled = F.struct(F.col(entity), F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("value"))
     values = series.select(*slot_cols).distinct().join(
-        inside.groupBy(*slot_cols).agg(F.map_from_entries(F.collect_list(F.struct(entity, value))).alias("_values")),
+        restrict_to_domain(series, dom, entity).groupBy(*slot_cols).agg(F.collect_list(filled).alias("_values")),
         slot_cols,
         "left",
     )
-    filled = values.crossJoin(dom)
-    return filled.select(
-        *slot_cols, entity, F.coalesce(F.col("_values")[F.col(entity)], F.lit(0.0)).alias("value")
+    absent = _codes_outside(F.transform("_values", lambda v: v[entity]))
+    zeros = F.transform(absent, lambda c: F.struct(c.alias(entity), F.lit(0.0).alias("value")))
+    complete = F.when(F.col("_values").isNull(), F.transform("_codes", lambda c: F.struct(c.alias(entity), F.lit(0.0).alias("value"))))
+    return values.crossJoin(_code_list(dom, entity)).select(
+        *slot_cols, F.inline(complete.otherwise(F.concat("_values", zeros)))
     )
 
 
+def _code_list(domain: DataFrame, entity: str) -> DataFrame:
+    """One row with all codes of the domain, ``_codes``."""
+    return domain.agg(F.collect_set(entity).alias("_codes"))
+
+
+def _codes_outside(codes: Column) -> Column:
+    """The domain codes that are not among ``codes``, found by hashing: one step per code, not one per pair."""
+    return F.array_except("_codes", codes)
+
+
 def pair_terms(
     series: DataFrame,
     domain: DataFrame,
@@ -108,14 +119,13 @@ def pair_terms(
         .where(F.col(value) != 0)
         .select(*slot_cols, F.col(entity).alias("ent"), F.col(value).alias("x"))
     )
-    # The non-zero codes of each slot, at most one per domain entity, travel
-    # with the slot's rows; the product with the domain is then formed
-    # locally and filtered, so it is never shuffled.
+    # The codes without a value in a slot are listed once per slot and travel
+    # with its rows, so each row is unpacked into exactly its terms.
     busy = nonzero.groupBy(*slot_cols).agg(F.collect_set("ent").alias("_busy"))
+    idle = busy.crossJoin(_code_list(dom, "other")).select(*slot_cols, _codes_outside(F.col("_busy")).alias("_idle"))
     one_sided = (
-        nonzero.join(busy, slot_cols)
-        .crossJoin(dom)
-        .where(~F.array_contains(F.col("_busy"), F.col("other")))
+        nonzero.join(idle, slot_cols)
+        .select(*slot_cols, "ent", "x", F.explode("_idle").alias("other"))
         .select(
             *slot_cols,
             F.least("ent", "other").alias("a"),
