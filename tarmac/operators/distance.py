@@ -65,25 +65,20 @@ def zero_filled_series(
 ) -> DataFrame:
     """Every slot present in ``series`` times every domain entity, 0.0 where the entity has no row.
 
-    The output has one row per slot and domain entity by definition.  Each
-    slot's domain values are first gathered into one list (at most one entry
-    per domain entity), so only the series moves in the shuffle.  The list is
-    then completed, where it lies, by the codes it lacks.
+    The output has one row per slot and domain entity by definition.  The
+    codes with a row are gathered into one set per slot (at most one entry per
+    domain entity), so only the series moves in the shuffle.  The codes a slot
+    lacks are then unpacked where its set lies.
     """
     slot_cols = list(slot_cols)
     dom = domain.select(entity).distinct()
-    filled = F.struct(F.col(entity), F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("value"))
-    values = series.select(*slot_cols).distinct().join(
-        restrict_to_domain(series, dom, entity).groupBy(*slot_cols).agg(F.collect_list(filled).alias("_values")),
-        slot_cols,
-        "left",
-    )
-    absent = _codes_outside(F.transform("_values", lambda v: v[entity]))
-    zeros = F.transform(absent, lambda c: F.struct(c.alias(entity), F.lit(0.0).alias("value")))
-    complete = F.when(F.col("_values").isNull(), F.transform("_codes", lambda c: F.struct(c.alias(entity), F.lit(0.0).alias("value"))))
-    return values.crossJoin(_code_list(dom, entity)).select(
-        *slot_cols, F.inline(complete.otherwise(F.concat("_values", zeros)))
+    present = restrict_to_domain(series, dom, entity).select(
+        *slot_cols, entity, F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("value")
     )
+    known = series.select(*slot_cols, entity).join(dom.withColumn("_known", F.lit(True)), entity, "left")
+    busy = known.groupBy(*slot_cols).agg(F.collect_set(F.when(F.col("_known"), F.col(entity))).alias("_busy"))
+    idle = busy.crossJoin(_code_list(dom, entity)).select(*slot_cols, F.explode(_codes_outside(F.col("_busy"))).alias(entity))
+    return present.unionByName(idle.withColumn("value", F.lit(0.0)))
 
 
 def _code_list(domain: DataFrame, entity: str) -> DataFrame:
