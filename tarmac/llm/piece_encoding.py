@@ -14,6 +14,7 @@ joint.  So the forward state of a prefix is the last piece of its best path.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,38 +48,84 @@ class PieceEncoder:
         self.octets = pa.array([octets.get(i) for i in every], pa.binary())
         if len(self.byte_ids) != 256 or any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.ids):
             raise ValueError("the model must fall back to bytes and keep the word mark at the start of pieces")
-        self.longest = max(map(len, self.ids))
+        # The longest piece with each ending of up to three characters.
+        self.reach: dict[str, int] = {}
+        for piece in sorted(self.ids, key=len):
+            self.reach[piece[-3:]] = len(piece)
         # Characters outside the vocabulary never merge, so they separate words too.
         letters = re.escape("".join(p for p in self.ids if len(p) == 1 and p != MARK))
         self.units = re.compile(f"{MARK}*[{letters}]+|{MARK}+|[^{MARK}{letters}]+")
+        self.ends: dict[str, tuple[list, list] | None] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop what earlier texts left behind."""
         self.words = RecentResults(REMEMBERED_WORDS)
         self.joints: dict[tuple[str, str], bool] = {}
 
-    def _merged(self, text: str) -> list[str]:
-        """Merge a short text pair by pair, best score first, leftmost among equals."""
-        parts = list(text)
-        while len(parts) > 1:
+    def _merges(self, text: str) -> Iterator[tuple[list[str], float]]:
+        """Merge a short text pair by pair, best score first, leftmost among equals.
+
+        Yields the parts before each merge with its score, and the final parts with an infinite one.
+        """
+        parts, best = list(text), 0.0
+        while best < np.inf:
             scores = [self.order.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
-            best = min(scores)
-            if best == np.inf:
-                break
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _joint(self, left: str, right: str) -> bool:
-        """Whether ``left`` and ``right`` stay apart when their characters are merged together."""
-        key = (left, right)
-        found = self.joints.get(key)
-        if found is None:
-            found = self.joints[key] = self._merged(left + right) == [left, right]
-        return found
+            best = min(scores, default=np.inf)
+            yield parts, best
+            if best < np.inf:
+                at = scores.index(best)
+                parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]]
+
+    def _merged(self, text: str) -> list[str]:
+        return list(self._merges(text))[-1][0]
+
+    def _ends(self, piece: str) -> tuple[list, list] | None:
+        """What stands at the start and at the end of ``piece`` while it is merged, with the score that replaces it.
+
+        None if its characters end up otherwise or its merges don't follow the order of their scores.
+        """
+        if piece not in self.ends:
+            steps = list(self._merges(piece))
+            scores = [score for _, score in steps]
+            whole = steps[-1][0] == [piece] and scores == sorted(scores)
+            first, last = ({parts[at]: score for parts, score in steps} for at in (0, -1))
+            self.ends[piece] = (list(first.items()), list(last.items())) if whole else None
+        return self.ends[piece]
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether ``left`` and ``right`` stay apart when their characters are merged together.
+
+        Until a merge reaches across the joint, both sides merge as they do alone.
+        """
+        before, after = self._ends(left), self._ends(right)
+        if before is None or after is None:
+            return self._merged(left + right) == [left, right]
+        lefts, rights = iter(before[1]), iter(after[0])
+        (a, a_until), (b, b_until) = next(lefts), next(rights)
+        while True:
+            across = self.order.get(a + b, np.inf)
+            if across < a_until and across <= b_until:
+                return False
+            if a_until == b_until == np.inf:
+                return True
+            if a_until <= b_until:
+                a, a_until = next(lefts)
+            else:
+                b, b_until = next(rights)
 
     def _last_piece(self, word: str, end: int, last: list[str]) -> str:
-        for start in range(max(0, end - self.longest), end):
+        reach = self.reach.get(word[max(0, end - 3) : end], 2)
+        for start in range(max(0, end - reach), end):
             piece = word[start:end]
-            if piece in self.ids and (self._joint(last[start], piece) if start else self._merged(piece) == [piece]):
-                return piece
+            if piece in self.ids:
+                key = (last[start], piece)
+                apart = self.joints.get(key)
+                if apart is None:
+                    apart = self._stay_apart(*key) if start else self._merged(piece) == [piece]
+                    self.joints[key] = apart
+                if apart:
+                    return piece
         return word[end - 1]
 
     def learn(self, words: list[str]) -> None:
@@ -100,7 +147,7 @@ class PieceEncoder:
             while end:
                 pieces.append(self.ids[last[end]])
                 end -= len(last[end])
-            self.words[word] = np.array(pieces[::-1], "<i4").tobytes()
+            self.words[word] = array("i", pieces[::-1]).tobytes()
             before = word
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -127,7 +174,7 @@ _encoders: dict[str, PieceEncoder] = {}
 
 
 def piece_encoder(model_path: str) -> PieceEncoder:
-    """The encoder of this Python process, kept from task to task."""
+    """The encoder of this Python process, read once; tasks make it forget their texts."""
     if model_path not in _encoders:
         _encoders[model_path] = PieceEncoder(model_path)
     return _encoders[model_path]
@@ -142,12 +189,15 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model_path)
-        for batch in batches:
-            found = list(encoder.encode([t or "" for t in batch["text"].to_pylist()]))
-            sizes = np.array([len(x) // 4 for x in found], np.int64)
-            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), "<i4")))
-            yield pa.record_batch([batch["doc_id"], pieces, pa.array(sizes)], names=["doc_id", "pieces", "n_pieces"])
+        try:
+            for batch in batches:
+                found = list(encoder.encode([t or "" for t in batch["text"].to_pylist()]))
+                sizes = np.array([len(x) // 4 for x in found], np.int64)
+                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), "<i4")))
+                yield pa.record_batch([batch["doc_id"], pieces, pa.array(sizes)], names=["doc_id", "pieces", "n_pieces"])
+        finally:
+            encoder.forget()
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(encode, "doc_id long, pieces array<int>, n_pieces long")
