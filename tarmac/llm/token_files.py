@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ BLOCK_SCHEMA = (
 TEXT_AT_ONCE = 1 << 23
 _WORDS_AT_ONCE = 1000
 # Signs that form tokens of their own after letters.
-_SIGNS = ".,;:!?|#$%&*"
+_SIGNS = b".,;:!?|#$%&*"
 
 
 def id_bits(vocabulary_size: int) -> int:
@@ -89,8 +90,17 @@ class WordEncoder:
             raise ValueError("the tokenizer must mark the ends of words")
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        # Texts are lowered first if the tokenizer does so anyway, which leaves fewer distinct words.
+        rules = self.tokenizer.normalizer
+        self.lowers = rules is not None and rules.normalize_str(ascii_uppercase) == ascii_lowercase
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known = RecentResults(REMEMBERED_WORDS)
 
+    def _lowered(self, text: bytes) -> bytes:
+        """``text`` with A-Z in lower case, unless that could change or make an added token."""
+        lowered = text.lower()
+        return text if not self.lowers or any(a.lower() in lowered for a in self.added) else lowered
+
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
@@ -109,11 +119,9 @@ class WordEncoder:
     def _learn(self, words: set[bytes]) -> None:
         split = {}
         for word in words:
-            text = word.decode()
-            letters = text.rstrip(_SIGNS)
-            if len(letters) < len(text) and letters.isalpha():
-                letters = letters.lower() if letters.isascii() else letters
-                split[word] = letters.encode(), text[len(text.rstrip(_SIGNS)) :].encode()
+            letters = word.rstrip(_SIGNS)
+            if len(letters) < len(word) and (letters.isalpha() or letters.decode().isalpha()):
+                split[word] = letters, word[len(letters) :]
         parts = {part for parts in split.values() for part in parts}
         simple = [w.decode() for w in self.known.missing_of(parts) | (words - split.keys())]
         self._learn_letters([w for w in simple if w.isalpha()])
@@ -124,7 +132,7 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each UTF-8 text."""
         for run in in_runs(texts, TEXT_AT_ONCE):
-            split = [text.split() for text in run]
+            split = [self._lowered(text).split() for text in run]
             self.known.renew()
             missing = self.known.missing_of(set().union(*split))
             if missing:
