@@ -12,12 +12,14 @@ to the item, and the exact edit distance of the two decides.
 
 One walk misses many items with edits in every word.  So independent walks are
 added until they find the target share of edited copies of the shortest items,
-whose edits are as many as allowed and spread evenly: the hardest case.
+whose edits are as many as allowed and spread evenly: the hardest case.  Short
+items have shorter walks and a count of their own.
 """
 
 from __future__ import annotations
 
 import random
+import warnings
 from collections.abc import Iterator
 from itertools import cycle, islice
 
@@ -26,39 +28,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Steps of a walk, and how many of them a hash samples, by the least length in bytes of the items.
 # With shorter walks, chance hits outnumber true ones; with longer ones, fewer fit into short items.
-STEPS = 40
-SAMPLED = 16
-SAMPLES_PER_WALK = 3
+WALKS = {60: (40, 16), 20: (24, 14), 0: (24, 14)}
+MOST_STEPS = max(steps for steps, _ in WALKS.values())
+# A further sample costs far less than a further walk.
+SAMPLES_PER_WALK = 12
 TARGET_RECALL = 0.99
 TRIAL_COPIES = 300
 MOST_WALKS = 64
 MAX_EDIT_SHARE = 0.2
 ITEMS_PER_PASS = 20_000
 _FILTER_BITS = 20
-_PAIRS_AT_ONCE = 64
+# Cells of the edit tables of all pairs compared at a time.
+_CELLS_AT_ONCE = 1 << 15
 _STARTS_AT_ONCE = 8192
 
 
 class EditHashes:
     """Bit-sampled hashes of one CGK walk."""
 
-    def __init__(self, seed: int) -> None:
+    def __init__(self, seed: int, steps: int, sampled: int) -> None:
+        self.steps = steps
         random = np.random.default_rng(seed)
         # For every step, whether each character moves the walk on, as a byte translation table.
-        self.moves = [row.tobytes() for row in random.integers(0, 2, (STEPS, 256), dtype=np.uint8)]
+        self.moves = [row.tobytes() for row in random.integers(0, 2, (steps, 256), dtype=np.uint8)]
         # A hash adds up its sampled characters times 40-bit weights, which is exact in doubles.
-        self.weights = np.zeros((SAMPLES_PER_WALK, STEPS))
+        self.weights = np.zeros((SAMPLES_PER_WALK, steps))
         for row in self.weights:
-            row[random.choice(STEPS, SAMPLED, replace=False)] = random.integers(1, 1 << 40, SAMPLED)
+            row[random.choice(steps, sampled, replace=False)] = random.integers(1, 1 << 40, sampled)
 
     def walk(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A row of hashes per sample, and where each walk ended; ``data`` ends in ``STEPS`` filler bytes."""
+        """A row of hashes per sample, and where each walk ended; ``data`` ends in ``MOST_STEPS`` filler bytes."""
         at = starts.astype(np.int64)
         hashes = np.empty((SAMPLES_PER_WALK, len(at)), np.uint64)
         for first in range(0, len(at), _STARTS_AT_ONCE):
             part = at[first : first + _STARTS_AT_ONCE]
-            letters = np.empty((STEPS, len(part)), np.uint8)
+            letters = np.empty((self.steps, len(part)), np.uint8)
             for step, moves in enumerate(self.moves):
                 np.take(data, part, out=letters[step], mode="clip")
                 part += np.frombuffer(letters[step].tobytes().translate(moves), np.uint8)
@@ -78,9 +84,9 @@ def plain_text(text: bytes) -> bytes:
 
 def _with_filler(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts in one array with filler after each, the offset of each text, and every word's start."""
-    joined = (b"\n" * STEPS).join([*texts, b""])
+    joined = (b"\n" * MOST_STEPS).join([*texts, b""])
     data = np.frombuffer(joined, np.uint8)
-    offsets = np.cumsum([0] + [len(t) + STEPS for t in texts])[:-1]
+    offsets = np.cumsum([0] + [len(t) + MOST_STEPS for t in texts])[:-1]
     starts = np.flatnonzero(data[:-1] == 32) + 1
     firsts = offsets[[i for i, t in enumerate(texts) if t]] if texts else offsets
     return data, offsets, np.sort(np.concatenate([firsts, starts])).astype(np.int64)
@@ -95,26 +101,31 @@ def fewest_edits(items: list[bytes], texts: list[bytes], limits: list[int], band
     character of the items at a time; the least value of a row only ever rises,
     so a pair is given up once that is over its limit.
     """
-    limit = np.array(limits, np.int32)
-    result = limit + 1
-    lengths = np.array([len(i) for i in items])
-    item = np.array(items, dtype=f"S{max(lengths)}").view(np.uint8).reshape(len(items), -1)
-    text = np.array(texts, dtype=f"S{item.shape[1] + band}").view(np.uint8).reshape(len(texts), -1)
-    columns = np.arange(band, dtype=np.int32)
-    row = np.zeros((len(items), band), np.int32)
-    pair = np.arange(len(items))
-    for position in range(item.shape[1]):
-        following = row + (text[:, position : position + band] != item[:, position, None])
-        np.minimum(following[:, :-1], row[:, 1:] + 1, out=following[:, :-1])
-        row = np.minimum.accumulate(following - columns, axis=1) + columns
-        least = row.min(axis=1)
-        complete = lengths[pair] == position + 1
-        result[pair[complete]] = np.minimum(least, limit[pair] + 1)[complete]
-        going_on = ~complete & (least <= limit[pair])
-        if not going_on.all():
-            pair, row, text, item = pair[going_on], row[going_on], text[going_on], item[going_on]
-            if not len(pair):
+    limit, lengths = np.array(limits), np.array([len(i) for i in items])
+    result, longest, ends = limit + 1, max(lengths), set(lengths.tolist())
+    # One column per pair.  Edits are counted less their place in the band, so that skipped text needs no sum.
+    item = np.array(items, dtype=f"S{longest}").view(np.uint8).reshape(len(items), -1).T.copy()
+    text = np.array(texts, dtype=f"S{longest + band}").view(np.uint8).reshape(len(texts), -1).T.copy()
+    places = np.arange(band, dtype=np.int16 if longest + band < 1 << 15 else np.int32)[:, None]
+    row = np.repeat(-places, len(items), axis=1)
+    pair, furthest = np.arange(len(items)), min(max(limits), band - 1)
+    for position in range(longest):
+        following = row + (text[position : position + band] != item[position])
+        np.minimum(following[:-1], row[1:] + 2, out=following[:-1])
+        skipped = 1
+        while skipped <= furthest:
+            np.minimum(following[skipped:], following[:-skipped], out=following[skipped:])
+            skipped *= 2
+        row = following
+        if position + 1 in ends or position % 8 == 7:
+            least = (row + places).min(axis=0)
+            complete = lengths[pair] == position + 1
+            result[pair[complete]] = np.minimum(least, limit[pair] + 1)[complete]
+            going_on = (lengths[pair] > position + 1) & (least <= limit[pair])
+            if not going_on.any():
                 break
+            if 4 * going_on.sum() <= 3 * len(pair):
+                pair, row, text, item = pair[going_on], row[:, going_on], text[:, going_on], item[:, going_on]
     return result
 
 
@@ -178,8 +189,9 @@ class ItemIndex:
                 unsure.append((t, k, window, limit))
         # Similar lengths together, so that short items don't pay for long ones.
         unsure = sorted((pair for pair in unsure if pair[:2] not in best), key=lambda pair: pair[3])
-        for first in range(0, len(unsure), _PAIRS_AT_ONCE):
-            part = unsure[first : first + _PAIRS_AT_ONCE]
+        while unsure:
+            size = max(1, _CELLS_AT_ONCE // (2 * unsure[-1][3] + 33))
+            unsure, part = unsure[:-size], unsure[-size:]
             numbers, windows, limits = zip(*[pair[1:] for pair in part])
             edits = fewest_edits([self.texts[k] for k in numbers], windows, limits, 2 * max(limits) + 33)
             for (t, k, _, limit), e in zip(part, edits.tolist()):
@@ -204,17 +216,27 @@ def edited_copy(text: bytes, share: float, pick: random.Random) -> bytes:
     return bytes(copy)
 
 
-def walks_needed(texts: list[bytes], max_share: float, target: float = TARGET_RECALL) -> int:
-    """How many walks find ``target`` of the edited copies of ``texts``, at most ``MOST_WALKS``."""
+def length_class(text: bytes) -> int:
+    """The key of ``WALKS`` for an item."""
+    return max(least for least in WALKS if len(text) >= least)
+
+
+def walks_needed(texts: list[bytes], max_share: float, shape: tuple[int, int], target: float = TARGET_RECALL) -> int:
+    """How many walks of a shape find ``target`` of the edited copies of ``texts``.
+
+    Warns if ``MOST_WALKS`` are not enough.
+    """
     pick = random.Random(0)
-    missed = [(t, edited_copy(t, max_share, pick)) for t in islice(cycle(texts), TRIAL_COPIES)]
-    allowed = (1 - target) * len(missed)
+    copies = [(t, edited_copy(t, max_share, pick)) for t in islice(cycle(texts), TRIAL_COPIES)]
+    missed = copies
     for walks in range(1, MOST_WALKS + 1):
-        index = ItemIndex([], [t for t, _ in missed], [EditHashes(walks - 1)]) if missed else None
-        found = {t for t, k, _ in index.find([c for _, c in missed], max_share) if t == k} if index else set()
+        index = ItemIndex([], [t for t, _ in missed], [EditHashes(walks - 1, *shape)])
+        found = {t for t, k, _ in index.find([c for _, c in missed], max_share) if t == k}
         missed = [pair for k, pair in enumerate(missed) if k not in found]
-        if len(missed) <= allowed:
+        if len(missed) <= (1 - target) * len(copies):
             return walks
+    recall = 1 - len(missed) / len(copies)
+    warnings.warn(f"only {recall:.0%} of edited copies of items of {len(texts[0])} bytes are found", stacklevel=2)
     return MOST_WALKS
 
 
@@ -226,12 +248,12 @@ def find_benchmark_items(
     Columns: ``doc_id``, ``item_id`` and ``edits``, the fewest edits between
     the item and a part of the document, at most ``max_edit_share`` of the
     item's length.  Both texts are compared as UTF-8 in lower case with single
-    spaces.  Items too short for a walk (about 30 bytes) only match exactly,
-    between word ends.  Null and empty texts match nothing; repeated rows are
+    spaces.  Items of less than 20 bytes that are too short for a walk only match
+    exactly, between word ends.  Null and empty texts match nothing; repeated rows are
     reported one by one, and other columns are ignored.
 
-    The number of walks follows from ``TARGET_RECALL`` for the shortest items
-    that hold a whole walk (``STEPS`` bytes); exact copies are always found.
+    The number of walks follows from ``TARGET_RECALL`` for the shortest items of
+    each class of lengths in ``WALKS``; exact copies are always found.
 
     Items are held in memory by every task, ``items_per_pass`` of them at a
     time; a larger benchmark takes more passes over the documents.
@@ -239,9 +261,12 @@ def find_benchmark_items(
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary")).dropna()
     passes = max(1, -(-items.count() // items_per_pass))
-    shortest = items.filter(F.length("text") >= STEPS).orderBy(F.length("text"), "item_id").limit(TRIAL_COPIES).collect()
-    trial = [plain for r in shortest if len(plain := plain_text(bytes(r["text"]))) >= STEPS]
-    walks = walks_needed(trial, max_edit_share)
+    walks = {0: 1}
+    for least in filter(None, WALKS):
+        shortest = items.filter(F.length("text") >= least).orderBy(F.length("text"), "item_id").limit(TRIAL_COPIES).collect()
+        trial = [plain for r in shortest if length_class(plain := plain_text(bytes(r["text"]))) == least]
+        # Without a trial there may still be items whose spaces made them look longer.
+        walks[least] = walks_needed(trial, max_edit_share, WALKS[least]) if trial else MOST_WALKS
     found = None
     for part in range(passes):
         chosen = [
@@ -254,19 +279,24 @@ def find_benchmark_items(
     return found
 
 
-def _matcher(chosen: list[tuple[int, bytes]], max_edit_share: float, walks: int):
+def _matcher(chosen: list[tuple[int, bytes]], max_edit_share: float, walks: dict[int, int]):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = [EditHashes(seed) for seed in range(walks)]
-        index = ItemIndex([i for i, _ in chosen], [t for _, t in chosen], hashes) if chosen else None
+        indexes = []
+        for least, count in walks.items():
+            alike = [(i, t) for i, t in chosen if length_class(t) == least]
+            if alike:
+                ids, texts = zip(*alike)
+                indexes.append(ItemIndex(list(ids), list(texts), [EditHashes(seed, *WALKS[least]) for seed in range(count)]))
         for batch in batches:
             doc_ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
             found: list[tuple] = []
             first, size = 0, 0
             for last, text in enumerate(texts, start=1):
                 size += len(text or b"")
-                if index and (size >= 1 << 20 or last == len(texts)):
+                if size >= 1 << 20 or last == len(texts):
                     part = [plain_text(t or b"") for t in texts[first:last]]
-                    found += [(doc_ids[first + t], index.ids[k], e) for t, k, e in index.find(part, max_edit_share)]
+                    for index in indexes:
+                        found += [(doc_ids[first + t], index.ids[k], e) for t, k, e in index.find(part, max_edit_share)]
                     first, size = last, 0
             columns = zip(*found) if found else [[]] * 3
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "item_id", "edits"])
