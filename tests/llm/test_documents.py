@@ -324,3 +324,24 @@ def test_quality_scores_on_held_out_documents(spark, no_docs):
     assert (held_out["predicted"] == 1 - held_out.index % 2).mean() >= 0.95
     assert pairwise_quality.score_documents(no_docs, labels).count() == 0
     assert pairwise_quality.score_documents(rows, labels.limit(0)).count() == 122
+
+
+def test_quality_scores_weigh_all_pairs_of_labelled_documents(spark):
+    """The scores are those of a fit to every pair of a good and a poor text, listed one by one."""
+    pick = random.Random(4)
+    texts = [" ".join(pick.choice(WORDS) + "!" * (pick.random() < 0.1 + 0.1 * (i % 2)) for _ in range(pick.randint(5, 40))) for i in range(240)]
+    good = np.arange(240) % 2 == 0
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(240)], "doc_id long, quality int")
+    features = np.array([pairwise_quality.text_features(t.encode()) for t in texts])
+    scale = np.where(features.std(axis=0) > 1e-6, features.std(axis=0), np.inf)
+    gaps = ((features[good][:, None] - features[~good]) / scale).reshape(-1, len(scale))
+    weights = np.zeros(len(scale))
+    for _ in range(20):
+        lost = 1 / (1 + np.exp(gaps @ weights))
+        curve = (gaps * (lost * (1 - lost))[:, None]).T @ gaps / len(gaps) + 1e-3 * np.eye(len(scale))
+        weights -= np.linalg.solve(curve, 1e-3 * weights - gaps.T @ lost / len(gaps))
+    strengths = features @ (weights / scale)
+    expected = 1 / (1 + np.exp(np.quantile(strengths, 0.5) - strengths) * 3 / 7)
+    scored = pairwise_quality.score_documents(rows, labels).toPandas().set_index("doc_id").sort_index()
+    assert np.abs(scored["score"] - expected).max() < 1e-3
