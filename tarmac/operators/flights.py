@@ -206,6 +206,18 @@ def current_versions(flights: DataFrame) -> DataFrame:
     return ranked.where(F.col("_version_rank") == 1).drop("_version_rank")
 
 
+def newer_versions(incoming: DataFrame, held: DataFrame) -> DataFrame:
+    """Lines of ``incoming`` whose flight is not in ``held`` or has an older version there; both hold a flight once.
+
+    Of ``held`` only ``flight_id`` and the version columns take part, so whole
+    lines stay where ``current_versions`` has put them.
+    """
+    version = F.struct(*VERSION_ORDER)
+    versions = held.select("flight_id", version.alias("_held_version"))
+    newer = F.col("_held_version").isNull() | (version > F.col("_held_version"))
+    return incoming.join(versions, "flight_id", "left").where(newer).select(*incoming.columns)
+
+
 def restated_flights(flights: DataFrame) -> DataFrame:
     """Flights with at least two distinct lines, with their first and latest weather-delay text."""
     lines = distinct_lines(flights.where(F.col("flight_id").isNotNull()))

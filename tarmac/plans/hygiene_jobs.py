@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import is_header_line, parse_int_text
 from tarmac.operators import codes, flights, matrix
-from tarmac.operators.flights import LINE_KEY
+from tarmac.operators.flights import VERSION_ORDER
 from tarmac.plans import inputs
 from tarmac.plans.series_jobs import SERIES_CTE
 from tarmac.session import fresh_dir
-from tarmac.sources.tables import FLIGHT_RECORDS_DDL
+from tarmac.sources.tables import FLIGHT_COLUMNS, FLIGHT_RECORDS_DDL
 from tarmac.streaming.logs import BATCH, append_batch, before, read_log
 
 _HEADER_SQL = "(coalesce(lower(origin) = 'origin', false) OR coalesce(lower(dest) = 'dest', false))"
@@ -155,16 +155,6 @@ def flight_records_dedup(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.parquet(out)
 
 
-def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a load of lines into a current table keyed by ``flight_id``.
-
-    The newer version of a flight wins by load time, then file name, then
-    line number; merging the same load again changes nothing.
-    """
-    merged = batch if current is None else current.unionByName(batch)
-    return flights.current_versions(merged)
-
-
 def merge_load_into(spark: SparkSession, table_dir: str, load: DataFrame, load_id: int) -> None:
     """Merge one load into the current-flight table at ``table_dir``.
 
@@ -172,19 +162,27 @@ def merge_load_into(spark: SparkSession, table_dir: str, load: DataFrame, load_i
     are written.  A load that is merged again takes the place of its first
     attempt, whatever that held.
     """
-    log = before(read_log(spark, table_dir, load.schema), load_id).drop(BATCH)
-    incoming = flights.current_versions(load)
+    log = before(read_log(spark, table_dir, load.schema), load_id).select("flight_id", *VERSION_ORDER)
     # Only the flights of this load are looked up in the table.
-    held = flights.current_versions(log.join(incoming.select("flight_id"), "flight_id", "left_semi"))
-    winners = merge_current(held, incoming)
-    fresh = winners.join(held.select("flight_id", *LINE_KEY), ["flight_id", *LINE_KEY], "left_anti")
-    append_batch(fresh.select(*load.columns), table_dir, load_id)
+    held = flights.current_versions(log.join(load.select("flight_id"), "flight_id", "left_semi"))
+    append_batch(flights.newer_versions(flights.current_versions(load), held), table_dir, load_id)
 
 
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current-flight table: one row per flight, its latest merged version."""
-    schema = spark.createDataFrame([], FLIGHT_RECORDS_DDL).schema
-    return flights.current_versions(read_log(spark, table_dir, schema).drop(BATCH))
+    """The current-flight table: one row per flight, its latest merged version.
+
+    Every load holds a flight once at most.  The few keys of versions that
+    another load has replaced are found without the other columns and written
+    to a table of their own; while that is small, leaving them out moves no
+    whole lines.
+    """
+    log = read_log(spark, table_dir, spark.createDataFrame([], FLIGHT_RECORDS_DDL).schema)
+    newest_first = Window.partitionBy("flight_id").orderBy(*[F.col(c).desc() for c in [*VERSION_ORDER, BATCH]])
+    versions = log.select("flight_id", *VERSION_ORDER, BATCH).withColumn("age", F.row_number().over(newest_first))
+    replaced = fresh_dir(spark, "replaced-versions")
+    versions.where("age > 1").select("flight_id", BATCH).write.parquet(replaced)
+    replaced_keys = spark.read.schema(f"flight_id long, {BATCH} long").parquet(replaced)
+    return log.join(replaced_keys, ["flight_id", BATCH], "left_anti").select(*FLIGHT_COLUMNS)
 
 
 def flight_records_current(

@@ -92,6 +92,19 @@ def test_a_retried_load_replaces_its_first_attempt(spark, scratch_dir):
     assert [r["weather_delay"] for r in current.orderBy("flight_id").collect()] == ["5.00", "7.00"] + ["5.00"] * 6
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reading_the_current_table_moves_no_whole_lines(spark, scratch_dir):
+    table = f"{scratch_dir}/current"
+    merge_load_into(spark, table, flight_lines(spark, [_flight(k, "5.00") for k in range(1, 9)]), 0)
+    merge_load_into(spark, table, flight_lines(spark, [{**_flight(2, "7.00", day=2), "source_file": "made_up_rev01.csv"}]), 1)
+    current = read_current_table(spark, table)
+    assert "hashpartitioning" not in _plan(current)
+    assert current.count() == 8
+
+
 def test_matrix_refresh_writes_only_what_a_load_changes(spark, scratch_dir):
     codes = ["AAA", "BBB", "CCC", "DDD", "EEE", "FFF"]
     loads = [
