@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 from decimal import Decimal
 
 import pytest
@@ -105,6 +106,23 @@ def test_reading_the_current_table_moves_no_whole_lines(spark, scratch_dir):
     assert current.count() == 8
 
 
+def test_series_merge_reads_only_keys_and_events_of_old_versions(spark, scratch_dir, monkeypatch):
+    jobs.merge_load(spark, flight_lines(spark, [_flight(k, "5.00") for k in range(1, 9)]), 0, scratch_dir)
+    plans = []
+
+    def append(df, path, batch_id):
+        plans.append(_plan(df))
+        return append_batch(df, path, batch_id)
+
+    monkeypatch.setattr(jobs, "append_batch", append)
+    restated = {**_flight(2, "7.00", day=1), "source_file": "made_up_rev01.csv"}
+    jobs.merge_load(spark, flight_lines(spark, [restated]), 1, scratch_dir)
+    scans = [columns for plan in plans for columns in re.findall(r"FileScan parquet \[([^\]]*)\]", plan)]
+    assert scans and not any("flight_date#" in columns for columns in scans)
+    means = {r["mean_delay"] for r in jobs.read_merged_series(spark, scratch_dir).collect()}
+    assert means == {(7 * 5 + 7) / 8}
+
+
 def test_matrix_refresh_writes_only_what_a_load_changes(spark, scratch_dir):
     codes = ["AAA", "BBB", "CCC", "DDD", "EEE", "FFF"]
     loads = [
