@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -25,6 +26,7 @@ from tarmac.llm import (
     section_tokens,
     token_files,
 )
+from tarmac.llm.memory import in_slices
 from tarmac.session import fresh_dir
 
 WORDS = ["the", "of", "and", "river", "stone", "Market", "éclair", "über", "to", "in", "paper", "lamp,", "cloud."]
@@ -193,6 +195,18 @@ def test_packed_ids_can_be_cut_out(bits):
     assert token_files.unpack_ids(packed, bits, 123, 456).tolist() == ids[123:456].tolist()
 
 
+def test_batches_are_unpacked_in_slices():
+    texts = ["a" * 5, None, "é" * 3, "", "b" * 40, "c", "d"]
+    lists = [None if t is None else list(range(len(t))) for t in texts]
+    batches = [pa.record_batch({"text": texts, "ids": pa.array(lists, pa.list_(pa.int32()))}), pa.record_batch({"text": ["e"], "ids": [[1]]})]
+    empty = batches[0].slice(0, 0)
+    slices = [part["text"].to_pylist() for part in in_slices([empty, *batches], "text", 10)]
+    assert slices == [texts[:3], texts[3:5], texts[5:], ["e"]]
+    # From the middle of a batch on, lists are still measured by their own elements.
+    slices = [part["ids"].to_pylist() for part in in_slices([batches[0].slice(2)], "ids", 3)]
+    assert slices == [lists[2:3], lists[3:5], lists[5:]]
+
+
 def test_section_tokens_add_up(docs, texts, no_docs):
     path = _tokenizer("byte_bpe_50k.tiktoken")
     counted = section_tokens.line_token_counts(docs, path).toPandas()
