@@ -282,6 +282,28 @@ def test_benchmark_items_with_evenly_spread_edits(spark, n_bytes):
     assert found.filter("doc_id = item_id").count() >= 95
 
 
+def test_windows_unlike_an_item_are_left_out_and_no_match_is(monkeypatch):
+    """Made-up words around phrases that texts and items share; some items stand in a text with edits."""
+    pick = random.Random(6)
+    phrases = ["and when all of this had been said ", "in the light of what we know about it "]
+
+    def made_up(n: int) -> str:
+        return " ".join("".join(pick.choice("etaoinshrdlu") for _ in range(pick.randint(2, 9))) for _ in range(n))
+
+    items = [(made_up(18) + " " + pick.choice(phrases) + made_up(18)).encode() for _ in range(20)]
+    texts = [(made_up(20) + " " + pick.choice(phrases) + made_up(20)).encode() for _ in range(40)]
+    texts += [texts[k] + b" " + decontamination.edited_copy(item, 0.19, pick) + b" end" for k, item in enumerate(items)]
+    index = decontamination.ItemIndex([], items, [decontamination.EditHashes(seed, 40, 14) for seed in range(7)])
+    compared = []
+    count_edits = decontamination.fewest_edits
+    monkeypatch.setattr(decontamination, "fewest_edits", lambda *a: compared.extend(a[0]) or count_edits(*a))
+    found, few = sorted(index.find(texts, 0.2)), len(compared)
+    compared.clear()
+    monkeypatch.setattr(index, "_alike", lambda data, begins, *_: np.ones(len(begins), bool))
+    assert found == sorted(index.find(texts, 0.2))
+    assert len(found) >= 19 and 4 * few < len(compared)
+
+
 def test_license_notices(spark, no_docs):
     rows = [
         (1, "Some prose first.\nReleased under the MIT License."),
