@@ -159,3 +159,11 @@ def test_collocations(spark, monkeypatch, divided):
 def test_collocations_of_nothing(spark):
     assert phrase_stripes.collocations(_frame(spark, [])).count() == 0
     assert phrase_stripes.collocations(_frame(spark, [(1, None, "en"), (2, " , ", "en")])).count() == 0
+
+
+def test_stripes_take_few_bytes_besides_their_words():
+    text = b"a river and a lamp. " * 3 + b"a stone and a boat"
+    stripes = phrase_stripes.Chunk([text], ["en"]).stripes(0, None)
+    counts = dict(zip(" ".join(stripes["followers"].to_pylist()).split(" "), stripes["counts"].flatten().to_pylist()))
+    assert counts == {"a": 8, "river": 3, "and": 4, "lamp": 3, "stone": 1, "boat": 1}
+    assert stripes["followers"].type == "string" and stripes["counts"].type.value_type.bit_width == 32
