@@ -236,6 +236,18 @@ def test_pieces_equal_the_model_and_decode(spark, docs, texts, no_docs):
     assert piece_encoding.encode_documents(no_docs, path).count() == 0
 
 
+def test_words_are_encoded_once_whatever_punctuation_follows():
+    """Made-up texts, one of them with very long words."""
+    import sentencepiece
+
+    path = _tokenizer("piece_bpe_32k.model")
+    encoder = piece_encoding.PieceEncoder(path)
+    texts = ["talk, (talk) talk. talk!", "a" * 5003 + " " + "ab." * 2001 + "....", "x1y2,  z" + "the" * 70]
+    found = [np.frombuffer(ids, "<i4").tolist() for ids in encoder.encode(texts)]
+    assert found == sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
+    assert [word for word in encoder.words if "talk" in word] == ["talk", "▁talk"]
+
+
 def test_piece_job_returns_the_digest_of_the_decoded_text(spark, docs, texts, scratch_dir):
     _tokenizer("piece_bpe_32k.model")
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
